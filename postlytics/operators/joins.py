@@ -1,0 +1,22 @@
+"""Join helpers that broadcast a side only after checking its size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that a join may broadcast.  Dimension tables such
+# as the lexicon or the tracked terms are far below it; anything larger
+# falls back to a shuffle join planned by Catalyst (with AQE skew splits).
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def maybe_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast only when the side is proven small.
+
+    The row count of a small dimension table is one cheap aggregate; when
+    it exceeds ``row_limit`` the frame is returned unchanged and the
+    optimizer picks a shuffle join.
+    """
+    n = df.count()
+    return F.broadcast(df) if n <= row_limit else df
