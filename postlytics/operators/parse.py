@@ -103,6 +103,22 @@ def _hashtags(v: Column) -> Column:
     return F.when(F.size(distinct) > 0, distinct)
 
 
+def spread_for_parsing(lines: DataFrame) -> DataFrame:
+    """Spread coarse batch input over all cores before the CPU-heavy parse.
+
+    A large feed is read as thousands of file splits and is left alone.
+    A small one stored as a single row group would otherwise be parsed
+    by one task, so it is redistributed round-robin first (a cheap
+    shuffle at that size).  Streams are left alone too.
+    """
+    if lines.isStreaming:
+        return lines
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores)
+
+
 def parse_lines(lines: DataFrame, extras: bool = False) -> DataFrame:
     """Parse feed lines into one wide row per line.
 
@@ -114,7 +130,7 @@ def parse_lines(lines: DataFrame, extras: bool = False) -> DataFrame:
     on the derived columns cannot be pushed below it and re-parse the
     line.
     """
-    parsed = lines.select("*", F.explode(F.array(F.try_parse_json("line"))).alias("_v"))
+    parsed = spread_for_parsing(lines).select("*", F.explode(F.array(F.try_parse_json("line"))).alias("_v"))
     v = F.col("_v")
 
     created_raw = J.has_value(v, "$.created_at")

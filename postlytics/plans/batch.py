@@ -214,7 +214,11 @@ def approx_like_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 # Documents and exports ----------------------------------------------------
 
 def _four_counts(spark: SparkSession, data_dir: str, seconds: int = 60):
-    p = posts(spark, data_dir)
+    # The four counts share one parse of the feed: the normalized posts are
+    # persisted (memory, spilling to disk) instead of re-parsing the JSON
+    # for every count.
+    from pyspark import StorageLevel
+    p = posts(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     return (counts.word_counts(p, seconds), counts.hashtag_counts(p, seconds),
             counts.type_counts(p, seconds), counts.geo_counts(p, seconds))
 
