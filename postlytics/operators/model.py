@@ -55,7 +55,8 @@ def train(texts: DataFrame, labels: DataFrame, num_features: int = 1 << 18, reg:
     lr = LogisticRegression(featuresCol="features", labelCol="y", regParam=reg, maxIter=50,
                             family="multinomial")
     fitted = Pipeline(stages=[indexer, tf, idf, lr]).fit(training)
-    model = PipelineModel(stages=fitted.stages + [IndexToString(
+    # The label indexer is only needed for training; prediction takes text alone.
+    model = PipelineModel(stages=fitted.stages[1:] + [IndexToString(
         inputCol="prediction", outputCol="predicted", labels=fitted.stages[0].labels)])
     scored = model.transform(testing)
     stats = scored.agg(F.count(F.lit(1)).alias("n"),
