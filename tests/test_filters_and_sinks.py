@@ -71,3 +71,16 @@ def test_text_export_round_trip(spark, tmp_path):
     assert "(Tweet,1704067260000,3)" in types
     written = spark.read.text(prefix + docs.WORD_FILE).count()
     assert written == lines.filter(F.col("file") == docs.WORD_FILE).count()
+
+
+def test_reset_tables_leaves_empty_typed_tables(spark, tmp_path):
+    from postlytics.sinks.tables import RESULT_TABLES, reset_tables, write_result
+    p = posts_of(parse_lines(lines_df(spark, GOLDEN)))
+    out = str(tmp_path / "results")
+    write_result(counts.word_counts(p), out, "word_counts")
+    assert spark.read.parquet(out + "/word_counts").count() > 0
+    reset_tables(spark, out)
+    for name, schema in RESULT_TABLES.items():
+        df = spark.read.parquet(f"{out}/{name}")
+        assert df.count() == 0
+        assert [(f.name, f.dataType) for f in df.schema.fields] == [(f.name, f.dataType) for f in schema.fields]
