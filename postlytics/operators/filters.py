@@ -112,3 +112,38 @@ def tracked_term_counts(posts: DataFrame, terms: DataFrame) -> DataFrame:
     out = named.join(stats, "term_id", "left")
     return out.select("term_id", "term", F.coalesce("posts", F.lit(0)).cast("long").alias("posts"),
                       "first_seen", "last_seen")
+
+
+# Largest tracked-term list turned into a per-row predicate for streams.
+STREAM_TERM_LIMIT = 10_000
+
+
+def term_predicate(terms: DataFrame, limit: int = STREAM_TERM_LIMIT) -> F.Column:
+    """Row predicate 'the text matches at least one usable term', for streams.
+
+    A stream cannot aggregate matches before its windowed count, so the
+    (size-checked) term tokens become a literal and each post is tested
+    on its own row.  With no usable term every post passes.
+    """
+    tok = term_tokens(terms).groupBy("term_id").agg(F.collect_set("token").alias("toks"))
+    if tok.count() > limit:
+        raise ValueError(f"more than {limit} tracked terms; filter in batch with filter_track")
+    term_lists = [sorted(r.toks) for r in tok.collect()]
+    if not term_lists:
+        return F.lit(True)
+    literal = F.array(*[F.array(*[F.lit(w) for w in t]) for t in term_lists])
+    post_tokens = F.array_distinct(tokens_of(F.col("text")))
+    return F.exists(literal, lambda t: F.forall(t, lambda w: F.array_contains(post_tokens, w)))
+
+
+def stream_filter(posts: DataFrame, terms: DataFrame | None = None, languages=None,
+                  region: bool = False) -> DataFrame:
+    """Term, language and region filters as row predicates (batch or stream)."""
+    out = posts
+    if languages is not None:
+        out = out.filter(language_predicate(languages))
+    if region:
+        out = out.filter(F.coalesce(region_predicate(), F.lit(False)))
+    if terms is not None:
+        out = out.filter(term_predicate(terms))
+    return out

@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 from postlytics.operators.parse import parse_lines
 from postlytics.schema import FEED_LINES, POST_COLUMNS
 
+# Raw geometry kept beside each post so that streams can apply the region filter.
+GEOMETRY_COLUMNS = ("point_lat", "point_lon", "ring_vertices", "ring_min_lat", "ring_max_lat",
+                    "ring_min_lon", "ring_max_lon")
+
 STATUS_POST = "post"
 STATUS_REJECTED = "rejected"
 
@@ -31,10 +35,10 @@ def feed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int =
 
 def ingested(lines: DataFrame) -> DataFrame:
     """Parsed lines with a status, ready for the ingest table."""
-    p = parse_lines(lines)
+    p = parse_lines(lines, extras=True)
     status = F.when(F.col("reason").isNull(), F.lit(STATUS_POST)).otherwise(F.lit(STATUS_REJECTED))
     return p.select(
-        *POST_COLUMNS,
+        *POST_COLUMNS, *GEOMETRY_COLUMNS,
         F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
         "reason",
         status.alias("status"),
@@ -66,11 +70,13 @@ def read_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
     return df.filter(F.col("status") == STATUS_REJECTED).select("line_id", "arrived_at", "line", "reason")
 
 
-def posts_stream(spark: SparkSession, table_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+def posts_stream(spark: SparkSession, table_dir: str, files_per_trigger: int | None = None,
+                 with_geometry: bool = False) -> DataFrame:
     """The posts table as a stream; only files committed by the ingest query are read."""
     schema = spark.read.parquet(table_dir).schema
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
     df = reader.parquet(table_dir)
-    return df.filter(F.col("status") == STATUS_POST).select(*POST_COLUMNS)
+    extra = GEOMETRY_COLUMNS if with_geometry else ()
+    return df.filter(F.col("status") == STATUS_POST).select(*POST_COLUMNS, *extra)

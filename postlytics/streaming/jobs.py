@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlytics.operators.filters import stream_filter
 from postlytics.sinks import documents as docs
 from postlytics.streaming import counts as live
 from postlytics.streaming.dedup import read_dedup, start_dedup
@@ -48,12 +49,36 @@ def stream_quarantine(spark: SparkSession, work_dir: str) -> DataFrame:
     return read_quarantine(spark, ingest_table(work_dir))
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+
+
+def prefer_rocksdb(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session chose a provider.
+
+    Word and id state grows with the vocabulary and the number of posts;
+    RocksDB keeps it on local disk instead of the executor heap.  A
+    restarted query keeps the provider recorded in its checkpoint.
+    """
+    if not spark.conf.get(STATE_PROVIDER_CONF, None):
+        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB)
+
+
 def run_live_counts(spark: SparkSession, work_dir: str, kinds=live.KINDS, seconds: int = 60,
-                    time_col: str = "arrived_at", delay: str = "1 minute", tag: str = "live") -> dict[str, str]:
-    """Advance each live count over the posts ingested so far; returns their folders."""
+                    time_col: str = "arrived_at", delay: str = "1 minute", tag: str = "live",
+                    terms: DataFrame | None = None, languages=None, region: bool = False) -> dict[str, str]:
+    """Advance each live count over the posts ingested so far; returns their folders.
+
+    ``terms``, ``languages`` and ``region`` switch on the term, language
+    and North America filters before counting.
+    """
+    prefer_rocksdb(spark)
+    filtered = terms is not None or languages is not None or region
     out = {}
     for kind in kinds:
-        posts = posts_stream(spark, ingest_table(work_dir))
+        posts = posts_stream(spark, ingest_table(work_dir), with_geometry=filtered)
+        if filtered:
+            posts = stream_filter(posts, terms, languages, region)
         out_dir = os.path.join(work_dir, f"{tag}_{kind}_counts")
         ckpt = os.path.join(work_dir, "_checkpoints", f"{tag}_{kind}")
         _run(live.start_counts(posts, kind, out_dir, ckpt, seconds, time_col, delay))
@@ -71,14 +96,17 @@ def stream_counts(spark: SparkSession, landing_dir: str, work_dir: str, kind: st
 
 def post_analytics_stream(spark: SparkSession, landing_dir: str, work_dir: str,
                           files_per_trigger: int = 1, seconds: int = 60,
-                          export_prefix: str | None = None) -> DataFrame:
+                          export_prefix: str | None = None, terms: DataFrame | None = None,
+                          languages=None, region: bool = False) -> DataFrame:
     """The whole job: ingest, four live counts, their documents and exports.
 
-    Returns the four counts in long form: (result, window_start,
-    window_end, key, count).
+    Window length, filters (tracked terms, languages, the North America
+    region) and the text-export prefix are arguments.  Returns the four
+    counts in long form: (result, window_start, window_end, key, count).
     """
     run_ingest(spark, landing_dir, work_dir, files_per_trigger)
-    dirs = run_live_counts(spark, work_dir, seconds=seconds)
+    dirs = run_live_counts(spark, work_dir, seconds=seconds, terms=terms, languages=languages,
+                           region=region)
     words = live.read_counts(spark, dirs["word"], "word")
     tags = live.read_counts(spark, dirs["hashtag"], "hashtag")
     types = live.read_counts(spark, dirs["type"], "type")
@@ -108,6 +136,7 @@ def stream_dedup_posts(spark: SparkSession, landing_dir: str, work_dir: str,
                        files_per_trigger: int = 1) -> DataFrame:
     """First delivery of every post id, emitted once across batches and restarts."""
     run_ingest(spark, landing_dir, work_dir, files_per_trigger)
+    prefer_rocksdb(spark)
     out_dir = os.path.join(work_dir, "first_deliveries")
     # Whole committed ingest batches per trigger keep deliveries in line order.
     posts = posts_stream(spark, ingest_table(work_dir))

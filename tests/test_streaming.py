@@ -71,3 +71,23 @@ def test_incremental_runs_equal_full_count(spark, small_dir, tmp_path):
     for upto in (hi // 4, hi // 2, hi // 2, hi, hi):
         update_word_counts(spark, lines.filter(F.col("line_id") <= upto), table)
     assert _same(read_table(spark, table), batch.word_counts(spark, small_dir))
+
+
+def test_filtered_stream_counts_equal_filtered_batch(spark, small_dir, tmp_path):
+    from postlytics.operators import filters
+    from postlytics.operators.parse import parse_lines, posts_of
+    from postlytics.sources.tables import read_tracked_terms
+    landing, release_rest = _landing(spark, small_dir, tmp_path)
+    release_rest()
+    work = str(tmp_path / "work")
+    terms = read_tracked_terms(spark, small_dir)
+    got = jobs.post_analytics_stream(spark, landing, work, files_per_trigger=2, terms=terms,
+                                     languages=["en"], region=False)
+    geo = ("point_lat", "point_lon", "ring_vertices", "ring_min_lat", "ring_max_lat", "ring_min_lon",
+           "ring_max_lon")
+    p = posts_of(parse_lines(read_feed_lines(spark, small_dir), extras=True), *geo)
+    kept = filters.filter_combined(p, terms, ["en"], False)
+    expected = counts.type_counts(kept, 60, time_col="arrived_at").select(
+        "window_start", "window_end", F.col("tweet_type").alias("key"), "count")
+    assert _same(got.filter(F.col("result") == "type").select("window_start", "window_end", "key", "count"),
+                 expected)
