@@ -287,3 +287,21 @@ def retweet_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retweet_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.retweet_communities(retweet_graph(spark, data_dir))
+
+
+# Spread and change ----------------------------------------------------------
+
+def repost_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    from postlytics.operators.spread import repost_velocity as run
+    return run(posts(spark, data_dir))
+
+
+def user_language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    from postlytics.operators.spread import user_language_mix as run
+    return run(posts(spark, data_dir))
+
+
+def deletion_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    from postlytics.operators.spread import deletion_latency as run
+    p = parsed(spark, data_dir)
+    return run(p, posts_of(p))
