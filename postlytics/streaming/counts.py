@@ -67,17 +67,66 @@ def start_counts(posts: DataFrame, kind: str, out_dir: str, checkpoint_dir: str,
     return writer.start()
 
 
+COMPACTED = "_compacted"
+
+
+def _latest_compaction(spark: SparkSession, out_dir: str):
+    """(path, batch id) of the newest compacted snapshot, or (None, -1)."""
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(os.path.join(out_dir, COMPACTED))
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    best = (None, -1)
+    if fs.exists(base):
+        for st in fs.listStatus(base):
+            name = st.getPath().getName()
+            if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                n = int(name.split("=", 1)[1])
+                if n > best[1]:
+                    best = (st.getPath().toString(), n)
+    return best
+
+
+def _log_rows(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
+    """Rows of the newest snapshot plus every batch written after it."""
+    keys = ["window_start", "window_end", *KEYS[kind]]
+    snap, upto = _latest_compaction(spark, out_dir)
+    rows = spark.read.parquet(out_dir).filter(F.col("batch_id") > F.lit(upto)).select(*keys, "count", "batch_id")
+    if snap:
+        rows = spark.read.parquet(snap).select(*keys, "count", "batch_id").unionByName(rows)
+    return rows
+
+
 def read_counts(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
     """The current counts: the latest emitted row of every (window, key)."""
     keys = ["window_start", "window_end", *KEYS[kind]]
-    df = spark.read.parquet(out_dir)
-    latest = df.groupBy(*keys).agg(F.max_by("count", "batch_id").alias("count"))
+    latest = _log_rows(spark, out_dir, kind).groupBy(*keys).agg(F.max_by("count", "batch_id").alias("count"))
     if kind == "type":
         latest = latest.select("window_start", "window_end", "tweet_type",
                                F.unix_millis("window_start").alias("start_millis"), "count")
     return latest
 
 
+def compact_counts(spark: SparkSession, out_dir: str, kind: str) -> str | None:
+    """Write a snapshot of the current counts as of the newest batch.
+
+    Readers then take the snapshot plus later batches only; earlier
+    batch folders are pruned by their partition value.  Nothing is
+    deleted.  Returns the snapshot path, or None when there is nothing
+    new to compact.
+    """
+    keys = ["window_start", "window_end", *KEYS[kind]]
+    newest = spark.read.parquet(out_dir).agg(F.max("batch_id")).first()[0]
+    _, upto = _latest_compaction(spark, out_dir)
+    if newest is None or newest <= upto:
+        return None
+    rows = _log_rows(spark, out_dir, kind).filter(F.col("batch_id") <= F.lit(newest))
+    snap = rows.groupBy(*keys).agg(F.max_by("count", "batch_id").alias("count")) \
+        .withColumn("batch_id", F.lit(int(newest)))
+    path = os.path.join(out_dir, COMPACTED, f"upto={int(newest)}")
+    snap.write.mode("overwrite").parquet(path)
+    return path
+
+
 def long_form(spark: SparkSession, out_dirs: dict[str, str]) -> DataFrame:
     """The four counts as (result, window_start, window_end, key, count)."""
     from postlytics.functions.geo import shortest_float_text

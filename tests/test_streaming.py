@@ -91,3 +91,18 @@ def test_filtered_stream_counts_equal_filtered_batch(spark, small_dir, tmp_path)
         "window_start", "window_end", F.col("tweet_type").alias("key"), "count")
     assert _same(got.filter(F.col("result") == "type").select("window_start", "window_end", "key", "count"),
                  expected)
+
+
+def test_compaction_keeps_current_counts(spark, small_dir, tmp_path):
+    from postlytics.streaming import counts as live
+    landing, release_rest = _landing(spark, small_dir, tmp_path)
+    work = str(tmp_path / "work")
+    jobs.stream_counts(spark, landing, work, "hashtag", files_per_trigger=1)
+    out_dir = os.path.join(work, "live_hashtag_counts")
+    before = live.read_counts(spark, out_dir, "hashtag")
+    assert live.compact_counts(spark, out_dir, "hashtag") is not None
+    assert _same(live.read_counts(spark, out_dir, "hashtag"), before)
+    release_rest()
+    after = jobs.stream_counts(spark, landing, work, "hashtag", files_per_trigger=1)
+    posts = batch.posts(spark, small_dir)
+    assert _same(after, counts.hashtag_counts(posts, 60, time_col="arrived_at"))
