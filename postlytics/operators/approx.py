@@ -20,28 +20,38 @@ def approx_distinct_users(posts: DataFrame, seconds: int = 3600, rsd: float = 0.
 def _misra_gries(counters: int):
     """Per-partition Misra-Gries summary with at most ``counters`` entries.
 
-    The partition's tags are counted in pandas, then reduced by the
-    (counters+1)-th largest count; the dropped mass is the summary's
-    error, at most (partition size) / (counters + 1).  One extra row with
+    Each Arrow batch of tags is counted in pandas and merged into the
+    running summary, which is reduced by its (counters+1)-th largest count
+    whenever it exceeds twice ``counters`` entries, so memory stays
+    bounded however many distinct tags a task sees.  The dropped mass is
+    the summary's error, at most (partition size) / (counters + 1).  One extra row with
     a NULL tag carries the partition's total number of occurrences.
     """
     import pandas as pd
 
+    def reduce(summary):
+        """Keep the largest ``counters`` entries, each less the next largest count."""
+        if len(summary) <= counters:
+            return summary
+        ordered = summary.sort_values(ascending=False)
+        cut = ordered.iloc[counters]
+        kept = ordered.iloc[:counters] - cut
+        return kept[kept > 0]
+
     def summarize(batches):
-        total = None
+        summary = None
+        n = 0
         for pdf in batches:
             vc = pdf["hashtag"].value_counts()
-            total = vc if total is None else total.add(vc, fill_value=0)
-        if total is None or total.empty:
+            n += int(vc.sum())
+            summary = vc if summary is None else summary.add(vc, fill_value=0)
+            if len(summary) > 2 * counters:
+                summary = reduce(summary)
+        if summary is None:
             return
-        n = int(total.sum())
-        total = total.sort_values(ascending=False)
-        if len(total) > counters:
-            cut = total.iloc[counters]
-            total = total.iloc[:counters] - cut
-            total = total[total > 0]
-        yield pd.DataFrame({"hashtag": list(total.index.astype(str)) + [None],
-                            "count": list(total.values.astype("int64")) + [n]})
+        summary = reduce(summary)
+        yield pd.DataFrame({"hashtag": list(summary.index.astype(str)) + [None],
+                            "count": list(summary.values.astype("int64")) + [n]})
 
     return summarize
 

@@ -81,7 +81,10 @@ def update_word_counts(spark: SparkSession, lines: DataFrame, table_dir: str, se
     cols = ["hour", "window_start", "window_end", "word", "count"]
     if has_data:
         stored = spark.read.parquet(table_dir)
-        through = stored.groupBy("hour").agg(F.max("through_line_id").alias("_thr"))
+        # Only the hour partitions the new lines fall in are read (partition pruning).
+        touched_hours = posts.select("hour").distinct()
+        through = stored.join(touched_hours, "hour", "left_semi").groupBy("hour").agg(
+            F.max("through_line_id").alias("_thr"))
         posts = posts.join(through, "hour", "left").filter(
             F.col("line_id") > F.coalesce(F.col("_thr"), F.lit(last))).drop("_thr")
     delta = word_counts(posts, seconds).withColumn("hour", F.date_trunc("hour", "window_start"))
