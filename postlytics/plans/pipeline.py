@@ -8,6 +8,9 @@
    columnar read of only the columns each count needs) and written
    with their declared schemas.
 3. Index-ready bulk files and, optionally, the plain-text export follow.
+4. The repost-graph edge table is written for the graph jobs, and
+   deletion notices are honoured by writing the posts table and the
+   stored history again without the deleted ids.
 """
 
 from __future__ import annotations
@@ -15,11 +18,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from postlytics.operators import counts
+from postlytics.operators import counts, feed, users
+from postlytics.operators.parse import parse_lines
 from postlytics.sinks import documents as docs
 from postlytics.sinks.tables import write_result
-from postlytics.sources.tables import read_feed_lines
+from postlytics.sources.tables import read_feed_lines, read_stored_posts
 from postlytics.streaming.feed import ingested, read_ingested_posts
 
 
@@ -53,4 +58,27 @@ def run_batch_pipeline(spark: SparkSession, data_dir: str, out_dir: str, seconds
     docs.write_bulk(docs.index_documents(*four), paths["bulk"])
     if export_prefix:
         docs.write_text_export(docs.export_lines(*four), export_prefix)
+    paths["retweet_edges"] = os.path.join(out_dir, "retweet_edges")
+    users.retweet_graph(posts).write.mode("overwrite").parquet(paths["retweet_edges"])
+    paths.update(purge_deleted(spark, data_dir, paths["ingested"], out_dir))
+    return paths
+
+
+def purge_deleted(spark: SparkSession, data_dir: str, ingest_dir: str, out_dir: str) -> dict[str, str]:
+    """Write the posts table and the stored history without ids named by deletion notices.
+
+    The deletion report is written beside them.  Inputs are left as they
+    are; the purged tables are new outputs.
+    """
+    parsed = parse_lines(read_feed_lines(spark, data_dir), extras=True)
+    posts = read_ingested_posts(spark, ingest_dir)
+    stored = read_stored_posts(spark, data_dir)
+    report = feed.apply_deletions(parsed, posts, stored)
+    paths = {name: os.path.join(out_dir, name) for name in ("deletions", "posts_purged", "history_purged")}
+    report.write.mode("overwrite").parquet(paths["deletions"])
+    deleted = spark.read.parquet(paths["deletions"]).select("id")
+    dated = posts.withColumn("created_date", F.to_date("created_at"))
+    feed.remove_deleted(dated, deleted).write.mode("overwrite").partitionBy("created_date") \
+        .parquet(paths["posts_purged"])
+    feed.remove_deleted(stored, deleted).write.mode("overwrite").parquet(paths["history_purged"])
     return paths

@@ -30,3 +30,18 @@ def test_pipeline_tables_read_back_equal(spark, small_dir, tmp_path):
     assert len(bulk) == 2 * n_docs and len(actions) == n_docs
     dates = {p.name for p in (tmp_path / "out" / "ingested" / "status=post").iterdir() if p.is_dir()}
     assert dates and all(d.startswith("created_date=") for d in dates)
+
+
+def test_pipeline_purges_deleted_ids_and_writes_edges(spark, data_root, tmp_path):
+    import os
+    d = os.path.join(data_root, "sf0.01")
+    paths = run_batch_pipeline(spark, d, str(tmp_path / "out"))
+    deleted = spark.read.parquet(paths["deletions"])
+    assert _same(deleted, batch.apply_deletions(spark, d))
+    purged = spark.read.parquet(paths["posts_purged"])
+    history = spark.read.parquet(paths["history_purged"])
+    assert purged.join(deleted, "id").count() == 0 and history.join(deleted, "id").count() == 0
+    in_feed = deleted.filter("in_feed").select("id")
+    all_posts = batch.ingest_posts(spark, d)
+    assert purged.count() == all_posts.count() - all_posts.join(in_feed, "id").count()
+    assert _same(spark.read.parquet(paths["retweet_edges"]), batch.retweet_graph(spark, d))
