@@ -84,3 +84,17 @@ def test_reset_tables_leaves_empty_typed_tables(spark, tmp_path):
         df = spark.read.parquet(f"{out}/{name}")
         assert df.count() == 0
         assert [(f.name, f.dataType) for f in df.schema.fields] == [(f.name, f.dataType) for f in schema.fields]
+
+
+def test_documents_round_trip_to_counts(spark):
+    p = posts_of(parse_lines(lines_df(spark, GOLDEN)))
+    words = counts.word_counts(p)
+    got = sorted((r.window_start, json.loads(r.document)["word"], json.loads(r.document)["count"])
+                 for r in docs.word_documents(words).collect())
+    assert got == sorted((r.window_start, r.word, r["count"]) for r in words.collect())
+    types = counts.type_counts(p)
+    got = sorted(tuple(json.loads(r.document).values()) for r in docs.type_documents(types).collect())
+    assert got == sorted((r.tweet_type, r.start_millis, r["count"]) for r in types.collect())
+    tags = counts.hashtag_counts(p)
+    got = sorted(tuple(json.loads(r.document).items()) for r in docs.hashtag_documents(tags).collect())
+    assert got == sorted((("hashtag", r.hashtag), ("count", r["count"])) for r in tags.collect())

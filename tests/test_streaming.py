@@ -106,3 +106,26 @@ def test_compaction_keeps_current_counts(spark, small_dir, tmp_path):
     after = jobs.stream_counts(spark, landing, work, "hashtag", files_per_trigger=1)
     posts = batch.posts(spark, small_dir)
     assert _same(after, counts.hashtag_counts(posts, 60, time_col="arrived_at"))
+
+
+def test_stream_top_hashtags_equal_batch_boards(spark, small_dir, tmp_path):
+    from postlytics.operators import rankings
+    landing, release_rest = _landing(spark, small_dir, tmp_path)
+    work = str(tmp_path / "work")
+    jobs.stream_top_hashtags(spark, landing, work, files_per_trigger=1)
+    release_rest()
+    got = jobs.stream_top_hashtags(spark, landing, work, files_per_trigger=1)
+    posts = batch.posts(spark, small_dir)
+    expected = rankings.top_k_per_window(counts.hashtag_counts(posts, 3600, time_col="arrived_at"), "hashtag", 10)
+    assert _same(got, expected)
+
+
+def test_event_time_stream_with_long_delay_equals_batch(spark, small_dir, tmp_path):
+    landing, release_rest = _landing(spark, small_dir, tmp_path)
+    release_rest()
+    work = str(tmp_path / "work")
+    got = jobs.stream_event_time_counts(spark, landing, work, files_per_trigger=2, delay="48 hours")
+    posts = batch.posts(spark, small_dir)
+    expected = counts.hashtag_counts(posts, 60).select(
+        "window_start", "window_end", F.col("hashtag").alias("key"), "count")
+    assert _same(got.filter(F.col("result") == "hashtag").drop("result"), expected)
