@@ -20,10 +20,12 @@ from postlytics.sources.tables import (read_feed_lines, read_lexicon, read_store
 
 
 def posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalized valid posts of the feed in ``data_dir``."""
     return posts_of(parse_lines(read_feed_lines(spark, data_dir)))
 
 
 def parsed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed line parsed, with reason, post columns and raw geometry/notice fields."""
     return parse_lines(read_feed_lines(spark, data_dir), extras=True)
 
 
@@ -42,49 +44,60 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 # Counts -------------------------------------------------------------------
 
 def word_counts(spark: SparkSession, data_dir: str, seconds: int = 60) -> DataFrame:
+    """Occurrences of each word per tumbling window of creation time (default 60 s)."""
     return counts.word_counts(posts(spark, data_dir), seconds)
 
 
 def hashtag_counts(spark: SparkSession, data_dir: str, seconds: int = 60) -> DataFrame:
+    """Occurrences of each lowercased hashtag per tumbling window of creation time."""
     return counts.hashtag_counts(posts(spark, data_dir), seconds)
 
 
 def type_counts(spark: SparkSession, data_dir: str, seconds: int = 60) -> DataFrame:
+    """Originals ('Tweet') versus reposts ('Retweet') per window, with the start in epoch ms."""
     return counts.type_counts(posts(spark, data_dir), seconds)
 
 
 def geo_counts(spark: SparkSession, data_dir: str, seconds: int = 60) -> DataFrame:
+    """Posts at each exact float (lat, lon) per window; posts without location give no row."""
     return counts.geo_counts(posts(spark, data_dir), seconds)
 
 
 def language_counts(spark: SparkSession, data_dir: str, seconds: int = 60) -> DataFrame:
+    """Posts per trimmed, lowercased language per window; a missing language is its own group."""
     return counts.language_counts(posts(spark, data_dir), seconds)
 
 
 def window_summary(spark: SparkSession, data_dir: str, seconds: int = 60) -> DataFrame:
+    """One dashboard row per window: lines, posts, reposts, located, users, words, hashtags."""
     return counts.window_summary(posts(spark, data_dir), seconds)
 
 
 def sliding_hashtag_counts(spark: SparkSession, data_dir: str, length_seconds: int = 600,
                            slide_seconds: int = 300) -> DataFrame:
+    """Hashtag counts over overlapping windows (10 min every 5 min by default)."""
     return counts.sliding_hashtag_counts(posts(spark, data_dir), length_seconds, slide_seconds)
 
 
 def word_count_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts per hour, per day and overall in one long result."""
     return counts.word_count_rollup(posts(spark, data_dir))
 
 
 # Filters ------------------------------------------------------------------
 
 def filter_track(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose text matches at least one tracked term, with how many terms they match."""
     return filters.filter_track(posts(spark, data_dir), read_tracked_terms(spark, data_dir))
 
 
 def filter_language(spark: SparkSession, data_dir: str, languages=("en",)) -> DataFrame:
+    """Lines whose trimmed, lowercased language is one of ``languages`` (default English)."""
     return filters.filter_language(posts(spark, data_dir), languages).select("line_id", "id", "lang")
 
 
 def filter_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines located in North America, by point or by the place's bounding rectangle."""
     p = posts_of(parsed(spark, data_dir), "point_lat", "point_lon", "ring_vertices", "ring_min_lat",
                  "ring_max_lat", "ring_min_lon", "ring_max_lon")
     return filters.filter_region(p).select("line_id", "id")
@@ -92,6 +105,7 @@ def filter_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_combined(spark: SparkSession, data_dir: str, track: bool = True,
                     languages=("en",), region: bool = True) -> DataFrame:
+    """Lines passing every switched-on filter (terms, languages, region)."""
     p = posts_of(parsed(spark, data_dir), "point_lat", "point_lon", "ring_vertices", "ring_min_lat",
                  "ring_max_lat", "ring_min_lon", "ring_max_lon")
     terms = read_tracked_terms(spark, data_dir) if track else None
@@ -99,66 +113,80 @@ def filter_combined(spark: SparkSession, data_dir: str, track: bool = True,
 
 
 def tracked_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per usable tracked term: distinct matching posts, first and last creation time."""
     return filters.tracked_term_counts(posts(spark, data_dir), read_tracked_terms(spark, data_dir))
 
 
 # Feed hygiene ---------------------------------------------------------------
 
 def dedup_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per post id: its first delivery and how many valid deliveries it had."""
     return feed.dedup_posts(posts(spark, data_dir))
 
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post ids delivered more than once, with the spread of line ids and arrival times."""
     return feed.duplicate_deliveries(posts(spark, data_dir))
 
 
 def apply_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids named by deletion notices: earliest notice time, notice count, feed and history presence."""
     p = parsed(spark, data_dir)
     return feed.apply_deletions(p, posts_of(p), read_stored_posts(spark, data_dir))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str, seconds: int = 60, delay_seconds: int = 0) -> DataFrame:
+    """Lines whose event-time window had closed under the watermark when they arrived."""
     return feed.late_arrivals(posts(spark, data_dir), seconds, delay_seconds)
 
 
 def feed_health(spark: SparkSession, data_dir: str, seconds: int = 60) -> DataFrame:
+    """Per arrival minute: lines, posts, delete and limit notices, rejects and the largest lag."""
     return feed.feed_health(parsed(spark, data_dir), seconds)
 
 
 def place_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per place id: names from its first line, lines, distinct posts and located lines."""
     return feed.place_counts(parsed(spark, data_dir))
 
 
 def history_backfill(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    """Stored history plus feed posts created in the look-back period, each id once."""
     return history.history_backfill(posts(spark, data_dir), read_stored_posts(spark, data_dir), **kw)
 
 
 def backfill_word_counts(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    """Word counts over the backfilled posts, each post id counted once."""
     return history.backfill_word_counts(posts(spark, data_dir), read_stored_posts(spark, data_dir), **kw)
 
 
 # Sentiment ----------------------------------------------------------------
 
 def post_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lexicon score and positive/negative/neutral label of every valid post line."""
     return sentiment.post_sentiment(posts(spark, data_dir), read_lexicon(spark, data_dir))
 
 
 def sentiment_counts(spark: SparkSession, data_dir: str, seconds: int = 60) -> DataFrame:
+    """Positive, negative and neutral post lines per window."""
     return sentiment.sentiment_counts(posts(spark, data_dir), read_lexicon(spark, data_dir), seconds)
 
 
 def hashtag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hashtag: lines of each sentiment carrying it."""
     return sentiment.hashtag_sentiment(posts(spark, data_dir), read_lexicon(spark, data_dir))
 
 
 # Hashtags -----------------------------------------------------------------
 
 def hashtag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of different hashtags on the same post, counted by distinct post ids."""
     from postlytics.operators.tags import hashtag_cooccurrence as run
     return run(posts(spark, data_dir))
 
 
 def hashtag_user_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hashtag: lines, distinct posts and distinct users carrying it."""
     from postlytics.operators.tags import hashtag_user_reach as run
     return run(posts(spark, data_dir))
 
@@ -166,54 +194,66 @@ def hashtag_user_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 # Rankings -----------------------------------------------------------------
 
 def top_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k most frequent words over all input, ties by code-point order."""
     return rankings.top_words(posts(spark, data_dir), k)
 
 
 def top_words_per_window(spark: SparkSession, data_dir: str, k: int = 10, seconds: int = 60) -> DataFrame:
+    """The k most frequent words in each window."""
     return rankings.top_k_per_window(counts.word_counts(posts(spark, data_dir), seconds), "word", k)
 
 
 def top_hashtags_per_window(spark: SparkSession, data_dir: str, k: int = 10, seconds: int = 3600) -> DataFrame:
+    """The k most used hashtags in each hour."""
     return rankings.top_k_per_window(counts.hashtag_counts(posts(spark, data_dir), seconds), "hashtag", k)
 
 
 def top_liked(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k posts with the most likes seen, on the post or embedded in a repost."""
     return rankings.top_liked(posts(spark, data_dir), k)
 
 
 def top_retweeted(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k originals reposted most often (distinct repost ids)."""
     return rankings.top_retweeted(posts(spark, data_dir), k)
 
 
 def trending_hashtags(spark: SparkSession, data_dir: str, seconds: int = 3600) -> DataFrame:
+    """Hourly hashtag counts with the previous hour's count and the change."""
     return rankings.trending_hashtags(posts(spark, data_dir), seconds)
 
 
 def geo_heatmap(spark: SparkSession, data_dir: str, cell: float = 1.0) -> DataFrame:
+    """Located posts in the North America box per grid cell."""
     return rankings.geo_heatmap(posts(spark, data_dir), cell)
 
 
 def geo_heatmap_hourly(spark: SparkSession, data_dir: str, cell: float = 1.0) -> DataFrame:
+    """The North America heat map per hour."""
     return rankings.geo_heatmap_hourly(posts(spark, data_dir), cell)
 
 
 # Sketches -----------------------------------------------------------------
 
 def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct users per hour."""
     return approx.approx_distinct_users(posts(spark, data_dir))
 
 
 def approx_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heavy-hitter hashtags (at least 1% of all tag uses) with approximate counts."""
     return approx.approx_top_hashtags(posts(spark, data_dir))
 
 
 def approx_like_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of likes on original posts."""
     return approx.approx_like_quantiles(posts(spark, data_dir))
 
 
 # Documents and exports ----------------------------------------------------
 
 def _four_counts(spark: SparkSession, data_dir: str, seconds: int = 60):
+    """Word, hashtag, type and geo counts from one shared parse of the feed."""
     # The four counts share one parse of the feed: the normalized posts are
     # persisted (memory, spilling to disk) instead of re-parsing the JSON
     # for every count.
@@ -224,18 +264,22 @@ def _four_counts(spark: SparkSession, data_dir: str, seconds: int = 60):
 
 
 def word_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index-ready {word, count} JSON documents of the word counts."""
     return docs.word_documents(word_counts(spark, data_dir))
 
 
 def hashtag_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index-ready {hashtag, count} JSON documents of the hashtag counts."""
     return docs.hashtag_documents(hashtag_counts(spark, data_dir))
 
 
 def type_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index-ready {tweet_type, timestamp, count} JSON documents of the type counts."""
     return docs.type_documents(type_counts(spark, data_dir))
 
 
 def geo_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index-ready {location: {lat, lon}, count} documents, coordinates with two decimals."""
     return docs.geo_documents(geo_counts(spark, data_dir))
 
 
@@ -258,50 +302,61 @@ def text_export(spark: SparkSession, data_dir: str, prefix: str | None = None) -
 # Users and the repost graph -------------------------------------------------
 
 def retweet_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted reposter -> author edges, weighted by distinct repost ids."""
     return users.retweet_graph(posts(spark, data_dir))
 
 
 def user_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In- and out-degree and weight of every user in the repost graph."""
     return users.user_degrees(retweet_graph(spark, data_dir))
 
 
 def retweet_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reposted original: reposts, reposters, first/last repost time, largest like count."""
     return users.retweet_cascades(posts(spark, data_dir))
 
 
 def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: distinct posts and reposts, first and last post, active minutes."""
     return users.user_activity(posts(spark, data_dir))
 
 
 def user_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Bursts of activity per user, split where the user is silent for ``gap_seconds``."""
     return users.user_sessions(posts(spark, data_dir), gap_seconds)
 
 
 def user_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of users over the weighted repost graph."""
     return graph.pagerank(retweet_graph(spark, data_dir))
 
 
 def retweet_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected groups of users in the repost graph (smallest id, size)."""
     return graph.retweet_components(retweet_graph(spark, data_dir))
 
 
 def retweet_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label-propagation communities of users in the repost graph."""
     return graph.retweet_communities(retweet_graph(spark, data_dir))
 
 
 # Spread and change ----------------------------------------------------------
 
 def repost_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reposted original: distinct reposts within 10, 60 and 360 minutes of the first."""
     from postlytics.operators.spread import repost_velocity as run
     return run(posts(spark, data_dir))
 
 
 def user_language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: posts, lines, languages used, the top language and its share."""
     from postlytics.operators.spread import user_language_mix as run
     return run(posts(spark, data_dir))
 
 
 def deletion_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per deleted id the feed carried: creation, earliest notice and seconds between."""
     from postlytics.operators.spread import deletion_latency as run
     p = parsed(spark, data_dir)
     return run(p, posts_of(p))
