@@ -103,6 +103,21 @@ def feed_health(parsed: DataFrame, seconds: int = 60) -> DataFrame:
                       "max_lag_seconds")
 
 
+def feed_health_from_ingest(lines: DataFrame, seconds: int = 60) -> DataFrame:
+    """:func:`feed_health` from an ingest table, using its reject reasons.
+
+    A rejected line with a delete key is a ``delete_notice`` and one with
+    only a limit key a ``limit_notice``, so the table alone gives the
+    same counts without parsing the JSON again.
+    """
+    from postlytics.operators.parse import REASON_DELETE, REASON_LIMIT
+    flags = lines.select(
+        "arrived_at", "created_at", "reason",
+        (F.col("reason") == REASON_DELETE).alias("is_delete"),
+        (F.col("reason") == REASON_LIMIT).alias("is_limit"))
+    return feed_health(flags.fillna(False, subset=["is_delete", "is_limit"]), seconds)
+
+
 def place_counts(parsed: DataFrame) -> DataFrame:
     """Per place id: names from the first line, lines, distinct posts, located lines."""
     rows = parsed.filter(F.col("reason").isNull() & F.col("has_place") & F.col("place_id").isNotNull())

@@ -19,8 +19,22 @@ from postlytics.sources.tables import (read_feed_lines, read_lexicon, read_store
                                        read_tracked_terms)
 
 
+# Session setting naming an ingest table (written by ``plans.pipeline``) that
+# post-based jobs read instead of parsing the raw feed again.
+POSTS_TABLE_CONF = "postlytics.postsTable"
+
+
 def posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Normalized valid posts of the feed in ``data_dir``."""
+    """Normalized valid posts of the feed in ``data_dir``.
+
+    When the session sets ``postlytics.postsTable`` to an ingest table of
+    this feed, the posts are read from it (columnar, pruned, with filters
+    pushed to the scan) instead of parsing every JSON line again.
+    """
+    table = spark.conf.get(POSTS_TABLE_CONF, None)
+    if table:
+        from postlytics.streaming.feed import read_ingested_posts
+        return read_ingested_posts(spark, table)
     return posts_of(parse_lines(read_feed_lines(spark, data_dir)))
 
 
@@ -38,6 +52,10 @@ def ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed line that is not a valid post, with a reason code."""
+    table = spark.conf.get(POSTS_TABLE_CONF, None)
+    if table:
+        from postlytics.streaming.feed import read_quarantine
+        return read_quarantine(spark, table)
     return rejects_of(parse_lines(read_feed_lines(spark, data_dir)))
 
 
@@ -96,18 +114,25 @@ def filter_language(spark: SparkSession, data_dir: str, languages=("en",)) -> Da
     return filters.filter_language(posts(spark, data_dir), languages).select("line_id", "id", "lang")
 
 
+def _posts_with_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts plus the raw point and place-ring columns the region filter needs."""
+    table = spark.conf.get(POSTS_TABLE_CONF, None)
+    if table:
+        from postlytics.streaming.feed import read_ingested_posts
+        return read_ingested_posts(spark, table, with_geometry=True)
+    return posts_of(parsed(spark, data_dir), "point_lat", "point_lon", "ring_vertices", "ring_min_lat",
+                    "ring_max_lat", "ring_min_lon", "ring_max_lon")
+
+
 def filter_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines located in North America, by point or by the place's bounding rectangle."""
-    p = posts_of(parsed(spark, data_dir), "point_lat", "point_lon", "ring_vertices", "ring_min_lat",
-                 "ring_max_lat", "ring_min_lon", "ring_max_lon")
-    return filters.filter_region(p).select("line_id", "id")
+    return filters.filter_region(_posts_with_geometry(spark, data_dir)).select("line_id", "id")
 
 
 def filter_combined(spark: SparkSession, data_dir: str, track: bool = True,
                     languages=("en",), region: bool = True) -> DataFrame:
     """Lines passing every switched-on filter (terms, languages, region)."""
-    p = posts_of(parsed(spark, data_dir), "point_lat", "point_lon", "ring_vertices", "ring_min_lat",
-                 "ring_max_lat", "ring_min_lon", "ring_max_lon")
+    p = _posts_with_geometry(spark, data_dir)
     terms = read_tracked_terms(spark, data_dir) if track else None
     return filters.filter_combined(p, terms, languages, region).select("line_id", "id")
 
@@ -142,6 +167,10 @@ def late_arrivals(spark: SparkSession, data_dir: str, seconds: int = 60, delay_s
 
 def feed_health(spark: SparkSession, data_dir: str, seconds: int = 60) -> DataFrame:
     """Per arrival minute: lines, posts, delete and limit notices, rejects and the largest lag."""
+    table = spark.conf.get(POSTS_TABLE_CONF, None)
+    if table:
+        from postlytics.streaming.feed import read_ingested_lines
+        return feed.feed_health_from_ingest(read_ingested_lines(spark, table), seconds)
     return feed.feed_health(parsed(spark, data_dir), seconds)
 
 
@@ -258,7 +287,9 @@ def _four_counts(spark: SparkSession, data_dir: str, seconds: int = 60):
     # persisted (memory, spilling to disk) instead of re-parsing the JSON
     # for every count.
     from pyspark import StorageLevel
-    p = posts(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    p = posts(spark, data_dir)
+    if not spark.conf.get(POSTS_TABLE_CONF, None):
+        p = p.persist(StorageLevel.MEMORY_AND_DISK)
     return (counts.word_counts(p, seconds), counts.hashtag_counts(p, seconds),
             counts.type_counts(p, seconds), counts.geo_counts(p, seconds))
 

@@ -59,10 +59,16 @@ def start_ingest(lines: DataFrame, table_dir: str, checkpoint_dir: str,
     return writer.start()
 
 
-def read_ingested_posts(spark: SparkSession, table_dir: str) -> DataFrame:
+def read_ingested_posts(spark: SparkSession, table_dir: str, with_geometry: bool = False) -> DataFrame:
     """The posts table: the committed valid rows of the ingest table."""
     df = spark.read.parquet(table_dir)
-    return df.filter(F.col("status") == STATUS_POST).select(*POST_COLUMNS)
+    extra = GEOMETRY_COLUMNS if with_geometry else ()
+    return df.filter(F.col("status") == STATUS_POST).select(*POST_COLUMNS, *extra)
+
+
+def read_ingested_lines(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every ingested line (posts and rejects) with its arrival, creation time and reason."""
+    return spark.read.parquet(table_dir).select("line_id", "arrived_at", "created_at", "reason")
 
 
 def read_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -45,3 +45,22 @@ def test_pipeline_purges_deleted_ids_and_writes_edges(spark, data_root, tmp_path
     all_posts = batch.ingest_posts(spark, d)
     assert purged.count() == all_posts.count() - all_posts.join(in_feed, "id").count()
     assert _same(spark.read.parquet(paths["retweet_edges"]), batch.retweet_graph(spark, d))
+
+
+def test_jobs_read_the_ingest_table_when_configured(spark, small_dir, tmp_path):
+    from postlytics.plans.batch import POSTS_TABLE_CONF
+    from postlytics.plans.pipeline import write_ingest_table
+    table = str(tmp_path / "ingested")
+    write_ingest_table(spark, small_dir, table)
+    names = ["hashtag_counts", "filter_region", "filter_combined", "feed_health", "quarantine_bad_lines",
+             "ingest_posts", "index_write"]
+    parsed_results = {n: getattr(batch, n)(spark, small_dir) for n in names}
+    spark.conf.set(POSTS_TABLE_CONF, table)
+    try:
+        for n in names:
+            from_table = getattr(batch, n)(spark, small_dir)
+            plan = from_table._jdf.queryExecution().executedPlan().toString()
+            assert "parseJson" not in plan, n
+            assert _same(from_table, parsed_results[n]), n
+    finally:
+        spark.conf.unset(POSTS_TABLE_CONF)
