@@ -2,8 +2,8 @@
     SELECT id, 0 AS src, line_id AS k1, created_at, text FROM posts
     WHERE created_at >= TIMESTAMP '2026-05-04 05:45:00' AND created_at < TIMESTAMP '2026-05-04 06:15:00'
     UNION ALL
-    SELECT id, 1, NULL, created_at::TIMESTAMP, text FROM stored_posts
-    WHERE created_at::TIMESTAMP >= TIMESTAMP '2026-05-04 05:45:00' AND created_at::TIMESTAMP < TIMESTAMP '2026-05-04 06:15:00'
+    SELECT id, 1, NULL, timezone('UTC', created_at), text FROM stored_posts
+    WHERE timezone('UTC', created_at) >= TIMESTAMP '2026-05-04 05:45:00' AND timezone('UTC', created_at) < TIMESTAMP '2026-05-04 06:15:00'
 ), chosen AS (
     SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY src, k1, created_at, text COLLATE "binary") AS rn FROM cand) WHERE rn = 1
 ), bw AS (

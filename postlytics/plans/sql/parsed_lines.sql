@@ -3,7 +3,7 @@
 -- Other reference queries start with this WITH-block and select from
 -- "parsed" or "posts".
 WITH j AS (
-    SELECT line_id, arrived_at::TIMESTAMP AS arrived_at, landing_file, line,
+    SELECT line_id, timezone('UTC', arrived_at) AS arrived_at, landing_file, line,
            CASE WHEN json_valid(line) THEN line::JSON END AS js
     FROM feed_lines
 ),
