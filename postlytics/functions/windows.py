@@ -30,5 +30,17 @@ def with_window(df, ts_col: str, seconds: int):
         "window_end", window_end(F.col("window_start"), seconds))
 
 
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400 * MICROS)).cast("int"))
+
+
+def utc_timestamp(value) -> Column:
+    """A Python datetime read as UTC, as a timestamp literal independent of the session zone."""
+    import calendar
+    micros = calendar.timegm(value.timetuple()) * MICROS + value.microsecond
+    return F.timestamp_micros(F.lit(int(micros)))
+
+
 def epoch_millis(ts: Column) -> Column:
     return F.unix_millis(ts)

@@ -140,7 +140,7 @@ def word_count_rollup(posts: DataFrame) -> DataFrame:
     """
     hourly = word_counts(posts, 3600).select(
         F.col("window_start").alias("period_start"), "word", "count")
-    daily = hourly.groupBy(F.date_trunc("day", "period_start").alias("period_start"), "word") \
+    daily = hourly.groupBy(window_start(F.col("period_start"), 86_400).alias("period_start"), "word") \
         .agg(F.sum("count").alias("count"))
     overall = daily.groupBy("word").agg(F.sum("count").alias("count"))
     return (hourly.select(F.lit("hour").alias("level"), "period_start", "word", "count")

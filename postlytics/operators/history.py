@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlytics.functions.windows import utc_timestamp
 from postlytics.operators.counts import word_counts
 
 DEFAULT_AS_OF = dt.datetime(2026, 5, 4, 6, 15, 0)
@@ -24,7 +25,7 @@ def history_backfill(posts: DataFrame, stored: DataFrame, as_of: dt.datetime = D
     led by the source rank makes that choice inside one aggregation.
     ``as_of`` is read as UTC.
     """
-    hi = F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
+    hi = utc_timestamp(as_of)
     lo = hi - F.expr(f"INTERVAL {int(look_back_seconds)} SECONDS")
     in_range = (F.col("created_at") >= lo) & (F.col("created_at") < hi)
     feed = posts.filter(in_range).select(

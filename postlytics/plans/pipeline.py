@@ -20,6 +20,7 @@ import os
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from postlytics.functions.windows import utc_date
 from postlytics.operators import counts, feed, users
 from postlytics.operators.parse import parse_lines
 from postlytics.sinks import documents as docs
@@ -77,7 +78,7 @@ def purge_deleted(spark: SparkSession, data_dir: str, ingest_dir: str, out_dir:
     paths = {name: os.path.join(out_dir, name) for name in ("deletions", "posts_purged", "history_purged")}
     report.write.mode("overwrite").parquet(paths["deletions"])
     deleted = spark.read.parquet(paths["deletions"]).select("id")
-    dated = posts.withColumn("created_date", F.to_date("created_at"))
+    dated = posts.withColumn("created_date", utc_date(F.col("created_at")))
     feed.remove_deleted(dated, deleted).write.mode("overwrite").partitionBy("created_date") \
         .parquet(paths["posts_purged"])
     feed.remove_deleted(stored, deleted).write.mode("overwrite").parquet(paths["history_purged"])

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlytics.functions.windows import utc_date
 from postlytics.operators.parse import parse_lines
 from postlytics.schema import FEED_LINES, POST_COLUMNS
 
@@ -42,7 +43,7 @@ def ingested(lines: DataFrame) -> DataFrame:
         F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
         "reason",
         status.alias("status"),
-        F.coalesce(F.to_date("created_at"), F.to_date("arrived_at")).alias("created_date"))
+        F.coalesce(utc_date(F.col("created_at")), utc_date(F.col("arrived_at"))).alias("created_date"))
 
 
 def start_ingest(lines: DataFrame, table_dir: str, checkpoint_dir: str,

@@ -75,7 +75,7 @@ def update_word_counts(spark: SparkSession, lines: DataFrame, table_dir: str, se
     if upto is None:
         return last
     posts = ingest(new_lines.filter(F.col("line_id") <= F.lit(upto)))
-    posts = posts.withColumn("hour", F.date_trunc("hour", window_start(F.col("created_at"), seconds)))
+    posts = posts.withColumn("hour", window_start(window_start(F.col("created_at"), seconds), 3600))
     fs, p = _hadoop_fs(spark, table_dir)
     has_data = fs.exists(p) and any(s.getPath().getName().startswith("hour=") for s in fs.listStatus(p))
     cols = ["hour", "window_start", "window_end", "word", "count"]
@@ -87,7 +87,7 @@ def update_word_counts(spark: SparkSession, lines: DataFrame, table_dir: str, se
             F.max("through_line_id").alias("_thr"))
         posts = posts.join(through, "hour", "left").filter(
             F.col("line_id") > F.coalesce(F.col("_thr"), F.lit(last))).drop("_thr")
-    delta = word_counts(posts, seconds).withColumn("hour", F.date_trunc("hour", "window_start"))
+    delta = word_counts(posts, seconds).withColumn("hour", window_start(F.col("window_start"), 3600))
     if has_data:
         old = stored.join(delta.select("hour").distinct(), "hour", "left_semi")
         merged = (old.select(*cols).unionByName(delta.select(*cols))

@@ -50,3 +50,24 @@ def test_word_lowercasing_is_full_unicode(spark):
 def test_sliding_windows_hold_each_line_twice(spark):
     df = counts.sliding_hashtag_counts(ingest(lines_df(spark, GOLDEN)), 600, 300)
     assert sum(r["count"] for r in df.collect()) == 2 * 3
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, small_dir):
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+    from postlytics.plans import batch
+
+    def canon(df):
+        cols = [F.unix_micros(f.name).alias(f.name) if isinstance(f.dataType, T.TimestampType) else F.col(f.name)
+                for f in df.schema.fields]
+        return sorted(map(tuple, df.select(*cols).collect()), key=repr)
+
+    names = ["word_count_rollup", "history_backfill", "ingest_posts", "trending_hashtags"]
+    before = {n: canon(getattr(batch, n)(spark, small_dir)) for n in names}
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        for n in names:
+            assert canon(getattr(batch, n)(spark, small_dir)) == before[n], n
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
