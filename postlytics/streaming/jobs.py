@@ -22,10 +22,21 @@ from postlytics.streaming.feed import (feed_stream, posts_stream, read_ingested_
                                        start_ingest)
 
 
-def _run(query) -> None:
+def _run(query):
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return query
+
+
+def dropped_by_watermark(query) -> int:
+    """Rows the query's stateful operators dropped as too late, over its recent progress."""
+    total = 0
+    for progress in query.recentProgress:
+        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
+            value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
+            total += int(value or 0)
+    return total
 
 
 def ingest_table(work_dir: str) -> str:
@@ -66,7 +77,8 @@ def prefer_rocksdb(spark: SparkSession) -> None:
 
 def run_live_counts(spark: SparkSession, work_dir: str, kinds=live.KINDS, seconds: int = 60,
                     time_col: str = "arrived_at", delay: str = "1 minute", tag: str = "live",
-                    terms: DataFrame | None = None, languages=None, region: bool = False) -> dict[str, str]:
+                    terms: DataFrame | None = None, languages=None, region: bool = False,
+                    dropped: dict | None = None) -> dict[str, str]:
     """Advance each live count over the posts ingested so far; returns their folders.
 
     ``terms``, ``languages`` and ``region`` switch on the term, language
@@ -81,7 +93,9 @@ def run_live_counts(spark: SparkSession, work_dir: str, kinds=live.KINDS, second
             posts = stream_filter(posts, terms, languages, region)
         out_dir = os.path.join(work_dir, f"{tag}_{kind}_counts")
         ckpt = os.path.join(work_dir, "_checkpoints", f"{tag}_{kind}")
-        _run(live.start_counts(posts, kind, out_dir, ckpt, seconds, time_col, delay))
+        query = _run(live.start_counts(posts, kind, out_dir, ckpt, seconds, time_col, delay))
+        if dropped is not None:
+            dropped[kind] = dropped.get(kind, 0) + dropped_by_watermark(query)
         out[kind] = out_dir
     return out
 
@@ -127,11 +141,22 @@ def stream_event_time_counts(spark: SparkSession, landing_dir: str, work_dir: st
     progress reports them).
     """
     run_ingest(spark, landing_dir, work_dir, files_per_trigger)
+    dropped: dict = {}
     dirs = run_live_counts(spark, work_dir, seconds=seconds, time_col="created_at", delay=delay,
-                           tag="event")
+                           tag="event", dropped=dropped)
+    report = os.path.join(work_dir, "event_time_dropped")
+    spark.createDataFrame([(k, int(v)) for k, v in dropped.items()], "result string, dropped long") \
+        .write.mode("append").parquet(report)
     return live.long_form(spark, dirs)
 
 
+def event_time_dropped(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Rows dropped as late by the event-time counts, per result, summed over all runs."""
+    from pyspark.sql import functions as F
+    return spark.read.parquet(os.path.join(work_dir, "event_time_dropped")).groupBy("result").agg(
+        F.sum("dropped").alias("dropped"))
+
+
 def stream_dedup_posts(spark: SparkSession, landing_dir: str, work_dir: str,
                        files_per_trigger: int = 1) -> DataFrame:
     """First delivery of every post id, emitted once across batches and restarts."""

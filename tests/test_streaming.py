@@ -129,3 +129,23 @@ def test_event_time_stream_with_long_delay_equals_batch(spark, small_dir, tmp_pa
     expected = counts.hashtag_counts(posts, 60).select(
         "window_start", "window_end", F.col("hashtag").alias("key"), "count")
     assert _same(got.filter(F.col("result") == "hashtag").drop("result"), expected)
+
+
+def test_event_time_stream_reports_late_rows(spark, small_dir, tmp_path):
+    landing, release_rest = _landing(spark, small_dir, tmp_path)
+    release_rest()
+    work = str(tmp_path / "work")
+    got = jobs.stream_event_time_counts(spark, landing, work, files_per_trigger=1, delay="0 seconds")
+    posts = batch.posts(spark, small_dir)
+    dropped = {r.result: r.dropped for r in jobs.event_time_dropped(spark, work).collect()}
+    counted = got.filter(F.col("result") == "type").agg(F.sum("count")).first()[0] or 0
+    assert counted + dropped["type"] == posts.count()
+
+
+def test_stream_quarantine_equals_batch(spark, small_dir, tmp_path):
+    landing, release_rest = _landing(spark, small_dir, tmp_path)
+    work = str(tmp_path / "work")
+    jobs.run_ingest(spark, landing, work, 1)
+    release_rest()
+    jobs.run_ingest(spark, landing, work, 1)
+    assert _same(jobs.stream_quarantine(spark, work), batch.quarantine_bad_lines(spark, small_dir))
