@@ -40,18 +40,11 @@ def minhash_signatures(docs: DataFrame, num_hashes: int, shingle_size: int = 3)
     return mins.select("id", F.array(*[F.col(f"h{i}") for i in range(num_hashes)]).alias("sig"))
 
 
-def near_duplicate_groups(docs: DataFrame, bands: int = 16, rows: int = 4, threshold: float = 0.6,
-                          shingle_size: int = 3) -> DataFrame:
-    """Group ids of ``docs`` (id, text) whose texts are near copies.
-
-    Returns (id, group_id, group_size, similarity): group_id is the
-    smallest id of the group, similarity the estimated Jaccard similarity
-    to the bucket representative it was linked by (1.0 for the group's
-    own representative).  Only groups of two or more ids are returned.
-    """
+def _text_groups(texts: DataFrame, bands: int, rows: int, threshold: float, shingle_size: int) -> DataFrame:
+    """(tid, component, similarity) for distinct texts linked by LSH; tid is a text's smallest id."""
     n = bands * rows
     # Reused by the banding and the verification joins: computed once.
-    sig = minhash_signatures(docs, n, shingle_size).persist()
+    sig = minhash_signatures(texts.select(F.col("tid").alias("id"), "text"), n, shingle_size).persist()
     band_keys = F.array(*[F.xxhash64(F.lit(b), F.slice(F.col("sig"), b * rows + 1, rows)) for b in range(bands)])
     banded = sig.select("id", F.posexplode(band_keys).alias("band", "bucket"))
     reps = banded.groupBy("band", "bucket").agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("n")) \
@@ -64,8 +57,34 @@ def near_duplicate_groups(docs: DataFrame, bands: int = 16, rows: int = 4, thres
     scored = links.join(sig_a, "id").join(sig_b, "rep").select("id", "rep", agree.alias("similarity"))
     edges = scored.filter(F.col("similarity") >= threshold).persist()
     comp = connected_components(edges.select(F.col("id").alias("src"), F.col("rep").alias("dst")))
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     best = edges.groupBy("id").agg(F.max("similarity").alias("similarity"))
-    out = comp.join(sizes, "component").join(best, comp["node"] == best["id"], "left")
-    return out.select(F.col("node").alias("id"), F.col("component").alias("group_id"), "group_size",
-                      F.coalesce("similarity", F.lit(1.0)).alias("similarity"))
+    return comp.join(best, comp["node"] == best["id"], "left").select(
+        F.col("node").alias("tid"), "component", F.coalesce("similarity", F.lit(1.0)).alias("similarity"))
+
+
+def near_duplicate_groups(docs: DataFrame, bands: int = 16, rows: int = 4, threshold: float = 0.6,
+                          shingle_size: int = 3) -> DataFrame:
+    """Group ids of ``docs`` (id, text) whose texts are near copies.
+
+    Exact copies are collapsed first: one row per distinct text (keyed by
+    its SHA-256), aggregated partially inside each task, so a viral text
+    copied millions of times is hashed and banded once.  LSH then links
+    distinct texts, and every id joins its text's group.
+
+    Returns (id, group_id, group_size, similarity): group_id is the
+    smallest id of the group, group_size its number of distinct ids, and
+    similarity the estimated Jaccard similarity of the id's text to the
+    text it was linked by (1.0 for exact copies of a group's own text).
+    Only groups of two or more ids are returned.
+    """
+    keyed = docs.select("id", "text", F.sha2(F.col("text"), 256).alias("tkey")).filter(F.col("text").isNotNull())
+    texts = keyed.groupBy("tkey").agg(F.min("id").alias("tid"), F.first("text").alias("text"))
+    linked = _text_groups(texts, bands, rows, threshold, shingle_size)
+    text_comp = texts.select("tkey", "tid").join(linked, "tid", "left").select(
+        "tkey", F.coalesce("component", "tid").alias("component"),
+        F.coalesce("similarity", F.lit(1.0)).alias("similarity"))
+    members = keyed.select("id", "tkey").join(text_comp, "tkey")
+    stats = members.groupBy("component").agg(F.min("id").alias("group_id"),
+                                              F.countDistinct("id").alias("group_size"))
+    out = members.join(stats.filter(F.col("group_size") >= 2), "component")
+    return out.groupBy("id", "group_id", "group_size").agg(F.max("similarity").alias("similarity"))
