@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postlytics.functions.windows import window_end, window_start
+from postlytics.session import materialize
 from postlytics.operators.counts import hashtag_occurrences
 
 
@@ -71,7 +72,8 @@ def approx_top_hashtags(posts: DataFrame, support: float = 0.01, counters: int =
     tags = hashtag_occurrences(posts.select("hashtags"))
     schema = T.StructType([T.StructField("hashtag", T.StringType()), T.StructField("count", T.LongType())])
     summaries = tags.mapInPandas(_misra_gries(counters), schema)
-    merged = summaries.groupBy("hashtag").agg(F.sum("count").alias("count")).cache()
+    # At most ``counters`` rows per task: small, checkpointed once, read three times.
+    merged = materialize(summaries.groupBy("hashtag").agg(F.sum("count").alias("count")))
     total = merged.filter(F.col("hashtag").isNull()).select("count").first()
     total = int(total[0]) if total else 0
     heavy = merged.filter(F.col("hashtag").isNotNull())

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlytics.operators.graph import connected_components
+from postlytics.session import materialize
 
 _OFFSET = 1_000_000
 
@@ -31,8 +32,9 @@ def location_clusters(posts: DataFrame, cell: float = 0.5, min_posts: int = 3) -
                                  F.sum("lon").alias("slon"), F.min("lat").alias("min_lat"),
                                  F.max("lat").alias("max_lat"), F.min("lon").alias("min_lon"),
                                  F.max("lon").alias("max_lon"))
-    dense = cells.filter(F.col("posts") >= int(min_posts)).withColumn(
-        "cid", _cell_id(F.col("cy"), F.col("cx"))).cache()
+    # Bounded by the grid, not the data; checkpointed because three steps reuse it.
+    dense = materialize(cells.filter(F.col("posts") >= int(min_posts)).withColumn(
+        "cid", _cell_id(F.col("cy"), F.col("cx"))))
     offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
                         for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
     near = dense.select("cid", F.explode(offsets).alias("o"), "cy", "cx").select(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from postlytics.functions.text import tokens_of
 from postlytics.operators.graph import connected_components
+from postlytics.session import materialize
 
 
 def shingles(text, size: int = 3):
@@ -44,7 +45,7 @@ def _text_groups(texts: DataFrame, bands: int, rows: int, threshold: float, shin
     """(tid, component, similarity) for distinct texts linked by LSH; tid is a text's smallest id."""
     n = bands * rows
     # Reused by the banding and the verification joins: computed once.
-    sig = minhash_signatures(texts.select(F.col("tid").alias("id"), "text"), n, shingle_size).persist()
+    sig = materialize(minhash_signatures(texts.select(F.col("tid").alias("id"), "text"), n, shingle_size))
     band_keys = F.array(*[F.xxhash64(F.lit(b), F.slice(F.col("sig"), b * rows + 1, rows)) for b in range(bands)])
     banded = sig.select("id", F.posexplode(band_keys).alias("band", "bucket"))
     reps = banded.groupBy("band", "bucket").agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("n")) \
@@ -55,7 +56,7 @@ def _text_groups(texts: DataFrame, bands: int, rows: int, threshold: float, shin
     sig_b = sig.select(F.col("id").alias("rep"), F.col("sig").alias("sb"))
     agree = F.size(F.filter(F.arrays_zip("sa", "sb"), lambda z: z["sa"] == z["sb"])) / F.lit(float(n))
     scored = links.join(sig_a, "id").join(sig_b, "rep").select("id", "rep", agree.alias("similarity"))
-    edges = scored.filter(F.col("similarity") >= threshold).persist()
+    edges = materialize(scored.filter(F.col("similarity") >= threshold))
     comp = connected_components(edges.select(F.col("id").alias("src"), F.col("rep").alias("dst")))
     best = edges.groupBy("id").agg(F.max("similarity").alias("similarity"))
     return comp.join(best, comp["node"] == best["id"], "left").select(

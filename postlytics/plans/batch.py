@@ -283,13 +283,9 @@ def approx_like_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _four_counts(spark: SparkSession, data_dir: str, seconds: int = 60):
     """Word, hashtag, type and geo counts from one shared parse of the feed."""
-    # The four counts share one parse of the feed: the normalized posts are
-    # persisted (memory, spilling to disk) instead of re-parsing the JSON
-    # for every count.
-    from pyspark import StorageLevel
+    # Each count re-reads the posts; with ``postlytics.postsTable`` set that
+    # is a pruned columnar scan rather than a parse of the raw feed.
     p = posts(spark, data_dir)
-    if not spark.conf.get(POSTS_TABLE_CONF, None):
-        p = p.persist(StorageLevel.MEMORY_AND_DISK)
     return (counts.word_counts(p, seconds), counts.hashtag_counts(p, seconds),
             counts.type_counts(p, seconds), counts.geo_counts(p, seconds))
 

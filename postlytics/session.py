@@ -59,6 +59,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def materialize(df):
+    """Compute ``df`` once into the checkpoint folder and return a frame reading it.
+
+    Used instead of ``cache()`` for intermediates that several steps
+    reuse: nothing stays pinned in executor memory after the job, and a
+    lost executor does not force recomputing the lineage.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique sub-folder of the checkpoint root for one job run."""
     root = checkpoint_root(spark)
