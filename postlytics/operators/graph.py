@@ -63,31 +63,49 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-7,
     return ranks.select(F.col("node").alias("user_id"), "rank")
 
 
+def _hooked(edges: DataFrame, larger: bool) -> DataFrame:
+    """One star step over edges (u, v) with u > v; keeps what is connected.
+
+    Every node u hooks neighbours onto the smallest node m it sees: the
+    larger neighbours when ``larger`` (they may lie in another branch, so
+    whole branches move at once), else itself and the smaller ones.
+    """
+    seen = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))) if larger else edges
+    least = seen.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    if larger:
+        moved = seen.filter(F.col("v") > F.col("u")).join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    else:
+        moved = seen.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")) \
+            .union(least.select("u", F.col("m").alias("v")))
+    return moved.filter(F.col("u") != F.col("v")).distinct()
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         nodes: DataFrame | None = None, max_iter: int = 100) -> DataFrame:
+                         nodes: DataFrame | None = None) -> DataFrame:
     """Label every node with the smallest node id of its undirected component.
 
-    Min-label propagation with pointer jumping (each node also adopts the
-    label of its label), which shortens long chains to a logarithmic
-    number of rounds.  Returns (node, component).
+    Alternates two star steps: each node moves its larger neighbours, then
+    itself and its smaller neighbours, onto the smallest node it sees.
+    Components shrink to stars around their smallest node in a number of
+    rounds that grows with the logarithm of their size, long chains
+    included.  The loop ends only when a round changes nothing.  Nodes of
+    ``nodes`` without an edge are their own component; null ends are
+    ignored.  Returns (node, component).
     """
-    adj = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).filter(F.col("u") != F.col("v"))
-    adj = _cut(adj.union(adj.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct())
-    base_nodes = nodes if nodes is not None else graph_nodes(edges, src, dst)
-    labels = _cut(base_nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_iter):
-        nb = adj.join(labels.select(F.col("node").alias("v"), F.col("label").alias("lv")), "v") \
-            .groupBy(F.col("u").alias("node")).agg(F.min("lv").alias("m"))
-        step = labels.join(nb, "node", "left").select(
-            "node", F.least("label", F.coalesce("m", "label")).alias("label"))
-        hop = step.join(step.select(F.col("node").alias("label"), F.col("label").alias("l2")), "label", "left") \
-            .select("node", F.least("label", F.coalesce("l2", "label")).alias("label"))
-        new = _cut(hop.join(labels.select("node", F.col("label").alias("old")), "node"))
-        changed = new.filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = new.select("node", "label")
-        if changed == 0:
+    both = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).dropna()
+    stars = _cut(both.filter(F.col("a") != F.col("b"))
+                 .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
+    state = None
+    while True:
+        mark = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if mark == state:
             break
-    return labels.select("node", F.col("label").alias("component"))
+        state = mark
+        stars = _cut(_hooked(_hooked(stars, larger=True), larger=False))
+    every = nodes if nodes is not None else both.select(F.col("a").alias("node")).union(both.select("b")).distinct()
+    return every.select("node").join(stars.select(F.col("u").alias("node"), F.col("v").alias("component")),
+                                     "node", "left") \
+        .select("node", F.coalesce("component", "node").alias("component"))
 
 
 def retweet_components(edges: DataFrame) -> DataFrame:

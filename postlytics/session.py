@@ -17,7 +17,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
     UTC session time keeps window bounds epoch-aligned in every locale;
     AQE coalesces small shuffle partitions and splits skewed ones at run
-    time; the web UI stays off.
+    time; checkpoint files go once nothing refers to them; the web UI
+    stays off.
     """
     spark = (
         SparkSession.builder.master(master)
@@ -30,6 +31,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
@@ -41,21 +43,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this must be set to a folder every executor can reach
     (HDFS, object store).  Only a local session without the setting gets
-    a private folder of its own, which is then recorded in the session so
-    that later calls agree.
+    a private folder of its own; it is recorded as the context's
+    checkpoint folder, so that later calls agree.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; point it at a shared folder")
         root = tempfile.mkdtemp(prefix="postlytics-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root
 
 
@@ -74,3 +73,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique sub-folder of the checkpoint root for one job run."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df, name: str):
+    """Write ``df`` as Parquet in the shared folder once and return a frame reading it.
+
+    Columnar and compressed, so a later step reads only the columns it
+    needs.  Use it for intermediates that several steps reuse.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

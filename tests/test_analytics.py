@@ -111,3 +111,14 @@ def test_heavy_hitters_and_quantiles(spark, data_root):
     assert set(est) == set(exact_users)
     for k, v in exact_users.items():
         assert abs(est[k] - v) <= 0.05 * v
+
+
+def test_components_of_a_chain_whose_ids_run_backwards(spark):
+    """1, n, n-1, ..., 2: a label that moved one node a round would need n rounds."""
+    from postlytics.operators.graph import connected_components
+    n = 300
+    chain = [1, *range(n, 1, -1)]
+    edges = spark.createDataFrame([*zip(chain, chain[1:]), (1000, 1001), (1002, 1002), (None, 5)], "src long, dst long")
+    got = {r.node: r.component for r in connected_components(edges).collect()}
+    assert {got[i] for i in chain} == {1}
+    assert got[1001] == 1000 and got[1002] == 1002
