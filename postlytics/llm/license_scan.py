@@ -42,7 +42,8 @@ TEMPLATES = {
               "software foundation either>> version 2"],
     "gpl-3": ["under the <<optional terms of the>> gnu general public license <<optional as published by the free "
               "software foundation either>> version 3"],
-    "lgpl": ["under the <<optional terms of the>> gnu <<any 1>> general public license"],
+    "lgpl": ["under the <<optional terms of the>> gnu lesser general public license",
+             "under the <<optional terms of the>> gnu library general public license"],
     "mpl-2": ["subject to the terms of the mozilla public license v 2 <<optional 0>>"],
     "cc-by": ["licensed under <<optional a>> <<optional the>> cc by <<optional 4 0>>",
               "licensed under a creative commons attribution <<any 2>> international license"],

@@ -69,8 +69,8 @@ def votes(counts: np.ndarray, voters: Voters) -> np.ndarray:
     cosines = own @ voters.vectors.T
     k = min(NEIGHBOURS, cosines.shape[1])
     near = np.argpartition(cosines, -k, axis=1)[:, -k:]
-    # Angles tell close neighbours apart where their cosines are all near 1.
-    weight = 1 / (1e-3 + np.sqrt(np.maximum(0, 1 - np.take_along_axis(cosines, near, axis=1))))
+    # Distances tell close neighbours apart where their cosines are all near 1; the floor hides rounding.
+    weight = 1 / np.sqrt(np.maximum(1e-5, 1 - np.take_along_axis(cosines, near, axis=1)))
     return (weight * voters.good[near]).sum(axis=1) / weight.sum(axis=1)
 
 

@@ -199,9 +199,9 @@ def count_token(spark: SparkSession, path: str, token: int) -> DataFrame:
             for row in batch.to_pylist():
                 matrix = WaveletMatrix(row["n_tokens"], row["width"], row["planes"], row["ranks"])
                 if n := matrix.count(token):
-                    yield pa.RecordBatch.from_pylist([{"partition": row["partition"], "shard": row["shard"], "n": n,
-                                                       "first": matrix.find(token, 0), "last": matrix.find(token, n - 1)}])
+                    found = [row["partition"], row["shard"], n, matrix.find(token, 0), matrix.find(token, n - 1)]
+                    yield pa.RecordBatch.from_arrays([pa.array([x], pa.int64()) for x in found],
+                                                     names=["partition", "shard", "n", "first", "last"])
 
     return spark.read.parquet(path).select("partition", "shard", "n_tokens", "width", "planes", "ranks") \
-        .mapInArrow(look, "partition int, shard int, n long, first long, last long") \
-        .withColumns({"partition": F.col("partition").cast("int")})
+        .mapInArrow(look, "partition long, shard long, n long, first long, last long")
