@@ -32,6 +32,8 @@ BANDS, BAND_SLOTS = 32, 4
 SLOTS = BANDS * BAND_SLOTS
 #: Sets at the threshold agree in 7 of 8 sketch bits; fewer than this is 4.5 standard deviations below.
 SKETCH_BITS = 95
+#: Ids that are broadcast at most, some 20 MB; more are merged.
+BROADCAST_IDS = 1_000_000
 #: Shingles worked on at once.
 CHUNK = 200_000
 
@@ -132,9 +134,12 @@ def _shingles(docs: DataFrame) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those (a, b) whose full shingle sets are alike enough."""
-    both = pairs.select("a", "b").join(sets.withColumnsRenamed({"id": "a", "shingles": "of_a"}), "a") \
-        .join(sets.withColumnsRenamed({"id": "b", "shingles": "of_b"}), "b").select("a", "b", "of_a", "of_b")
+    """Those (a, b) whose full shingle sets are alike enough.
+
+    Pairs and sets both grow with the corpus, so they are merged, never broadcast.
+    """
+    both = pairs.select("a", "b").join(sets.withColumnsRenamed({"id": "a", "shingles": "of_a"}).hint("merge"), "a") \
+        .join(sets.withColumnsRenamed({"id": "b", "shingles": "of_b"}).hint("merge"), "b").select("a", "b", "of_a", "of_b")
 
     def confirm(batches):
         for batch in batches:
@@ -201,11 +206,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     best = first.groupBy("a").agg(F.min(F.struct("apart", "b")).alias("best")).select("a", "best.b")
 
     # Full sets of whatever shares a bucket with a set of like size and sketch.
-    def full_sets(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-        return stored(_shingles(texts.join(wanted, "id", "left_semi")), "full")
+    def ends(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
 
-    sets = full_sets(first)
+    sets = stored(_shingles(texts.join(ends(first).hint("merge"), "id", "left_semi")), "full")
     edges = stored(_confirmed(best, sets), "links")
     component = stored(connected_components(edges, "a", "b"), "components")
 
@@ -233,7 +237,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.col(f"about.{part}").alias(f"b_{part}") for part in ("n", "low", "high")])
     last = stored(left.join(right, "bucket").filter((F.col("a") < F.col("b")) & (F.col("a_in") != F.col("b_in")) & _alike())
                   .select("a", "b").distinct(), "candidates")
-    edges = edges.union(stored(_confirmed(last, full_sets(last)), "links"))
+    # Nearly all of them have been read before; only the others' texts are read again.
+    new = stored(ends(last).join(sets.select("id"), "id", "left_anti"), "new")
+    if (n := new.count()) > 0:
+        new = F.broadcast(new) if n <= BROADCAST_IDS else new
+        sets = sets.union(stored(_shingles(texts.join(new, "id", "left_semi")), "full"))
+    edges = edges.union(stored(_confirmed(last, sets), "links"))
     component = connected_components(edges, "a", "b")
 
     # Back to all rows; a hot set's row is repeated for each salt that its copies are dealt into.
