@@ -10,16 +10,19 @@ seen before are merged.
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Callable
 from functools import lru_cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
 #: Entries a worker's cache holds before it starts afresh; about 200 bytes each.
 CACHE_ENTRIES = 500_000
 #: Longer words are seldom seen twice, so they are not kept.
 LONGEST_KEPT = 64
+#: Letters of most European languages (all of Latin-1 and Latin Extended-A whose lower case is one letter).
+LETTERS = "".join(c for c in map(chr, range(0x41, 0x180)) if c.isalpha() and c not in "\xaa\xb5\xba" and len(c.lower()) == 1)
+COMMON = re.compile(f"([{LETTERS}]+)([.,:;!?]*)")
 
 
 class Cache(dict):
@@ -40,7 +43,7 @@ class Cache(dict):
 
 def packed(ids: list[int]) -> bytes:
     """Ids as little-endian unsigned 32-bit integers."""
-    return np.array(ids, dtype="<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class TextEncoder:
@@ -63,23 +66,44 @@ class TextEncoder:
         model = self.tokenizer.model
         merge = merge or (lambda piece: [t.id for t in model.tokenize(piece)])
         self.pieces = Cache(lambda piece: packed(merge(piece)))
+        #: No added token may hide in a run of letters.
+        self.letters = self._letter_table() if not any(COMMON.search(t.decode()[:1]) for t in added) else None
         self.words = Cache(self._word)
 
     def _whole(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _plain(self, word: str) -> bytes:
+    def _split(self, word: str) -> list[str]:
+        """The word's pre-tokens."""
         if self.tokenizer.normalizer:
             word = self.tokenizer.normalizer.normalize_str(word)
-        return b"".join([self.pieces[p] for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(word)])
+        return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(word)]
+
+    def _letter_table(self) -> dict[int, str] | None:
+        """What each of ``LETTERS`` becomes in a pre-token.
+
+        None unless runs of letters are one pre-token, made letter by
+        letter, and marks after them another.
+        """
+        table = {ord(letter): "".join(self._split(letter)) for letter in LETTERS}
+        probes = [LETTERS, LETTERS[::-1]]
+        regular = all(self._split(run + marks) == [run.translate(table), marks] for run in probes for marks in (".", ",:;!?..."))
+        return table if regular else None
+
+    def _plain(self, word: bytes) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, self._split(word.decode(errors="replace"))))
 
     def _word(self, word: bytes) -> bytes:
+        if self.letters and (common := COMMON.fullmatch(word.decode(errors="replace"))):
+            run, marks = common.groups()
+            ids = self.pieces[run.translate(self.letters)]
+            return ids + self.pieces[marks] if marks else ids
         ids, at = b"", 0
         for found in self.added.finditer(word):
-            ids += self._plain(word[at:found.start()].decode(errors="replace"))
+            ids += self._plain(word[at:found.start()])
             ids += packed([self.tokenizer.token_to_id(found[0].decode())])
             at = found.end()
-        return ids + self._plain(word[at:].decode(errors="replace"))
+        return ids + self._plain(word[at:])
 
     def __call__(self, text: bytes) -> bytes:
         return b"".join(map(self.words.__getitem__, text.split()))
