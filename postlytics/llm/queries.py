@@ -177,9 +177,9 @@ def keep_distinct(docs: DataFrame) -> DataFrame:
 
 
 def keep_different(docs: DataFrame) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest id.
+    """Keep one document of each group of near duplicates: the one with the smallest id.
 
-    Of several rows with that id, the one whose text sorts first stays.
+    Ids decide, so all rows with that id stay, and so do rows without an id.
     """
     marked = near_dedup.near_duplicates(docs)
     dropped = stored(marked.filter(~F.col("kept")).select("doc_id").distinct(), "dropped")
