@@ -13,7 +13,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-DIGITS = r"^[0-9]+$"
+DIGITS = r"^[0-9]+\z"
+
+
+#: Stands behind the line in the array it is parsed in; see ``parse_framed``.
+END = "postlytics: end of line"
+
+
+def parse_framed(line: Column) -> Column:
+    """The line parsed as the first of two array elements, for ``unframed``.
+
+    The parser stops after the first value and ignores what follows.
+    Within this frame, whatever follows the line's own value keeps the
+    second element from being read as it was written.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), line, F.lit(f',"{END}"]')))
+
+
+def unframed(framed: Column) -> Column:
+    """The line as a variant if it is one JSON value and nothing else; else NULL."""
+    alone = (F.try_variant_get(framed, "$[1]", "string") == END) & F.variant_get(framed, "$[2]", "variant").isNull()
+    return F.when(alone, F.variant_get(framed, "$[0]", "variant"))
 
 
 def node(v: Column, path: str) -> Column:

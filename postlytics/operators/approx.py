@@ -4,10 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from postlytics.functions.windows import window_end, window_start
-from postlytics.session import materialize
 from postlytics.operators.counts import hashtag_occurrences
 
 
@@ -18,70 +16,22 @@ def approx_distinct_users(posts: DataFrame, seconds: int = 3600, rsd: float = 0.
     return agg.select("window_start", window_end(F.col("window_start"), seconds).alias("window_end"), "users")
 
 
-def _misra_gries(counters: int):
-    """Per-partition Misra-Gries summary with at most ``counters`` entries.
-
-    Each Arrow batch of tags is counted in pandas and merged into the
-    running summary, which is reduced by its (counters+1)-th largest count
-    whenever it exceeds twice ``counters`` entries, so memory stays
-    bounded however many distinct tags a task sees.  The dropped mass is
-    the summary's error, at most (partition size) / (counters + 1).  One extra row with
-    a NULL tag carries the partition's total number of occurrences.
-    """
-    import pandas as pd
-
-    def reduce(summary):
-        """Keep the largest ``counters`` entries, each less the next largest count."""
-        if len(summary) <= counters:
-            return summary
-        ordered = summary.sort_values(ascending=False)
-        cut = ordered.iloc[counters]
-        kept = ordered.iloc[:counters] - cut
-        return kept[kept > 0]
-
-    def summarize(batches):
-        summary = None
-        n = 0
-        for pdf in batches:
-            vc = pdf["hashtag"].value_counts()
-            n += int(vc.sum())
-            summary = vc if summary is None else summary.add(vc, fill_value=0)
-            if len(summary) > 2 * counters:
-                summary = reduce(summary)
-        if summary is None:
-            return
-        summary = reduce(summary)
-        yield pd.DataFrame({"hashtag": list(summary.index.astype(str)) + [None],
-                            "count": list(summary.values.astype("int64")) + [n]})
-
-    return summarize
-
-
 def approx_top_hashtags(posts: DataFrame, support: float = 0.01, counters: int = 20_000) -> DataFrame:
-    """Heavy-hitter hashtags over all time with bounded per-task memory.
+    """Heavy-hitter hashtags over all time with bounded memory.
 
-    Each task keeps a Misra-Gries summary of ``counters`` entries; the
-    summaries are summed per tag and reduced once more by the
-    (counters+1)-th largest merged count (mergeable summaries).  An
-    estimate undercounts by at most T / (counters + 1), T the number of
-    tag occurrences, so with 20,000 counters every tag above
-    ``support``*T is reported within 1% of its count.  Tags are reported
-    when their estimate reaches 0.75 * support * T.  Only the summaries
-    (at most ``counters`` rows per task) are shuffled.
+    ``approx_top_k`` tracks at most ``counters`` tags in each task and
+    merges those summaries, so only they are shuffled.  With 20,000 tags
+    tracked every tag that makes up ``support`` of all occurrences is
+    reported within 1% of its count.  Tags are reported when their
+    estimate reaches 0.75 * support of all occurrences.
     """
-    tags = hashtag_occurrences(posts.select("hashtags"))
-    schema = T.StructType([T.StructField("hashtag", T.StringType()), T.StructField("count", T.LongType())])
-    summaries = tags.mapInPandas(_misra_gries(counters), schema)
-    # At most ``counters`` rows per task: small, checkpointed once, read three times.
-    merged = materialize(summaries.groupBy("hashtag").agg(F.sum("count").alias("count")))
-    total = merged.filter(F.col("hashtag").isNull()).select("count").first()
-    total = int(total[0]) if total else 0
-    heavy = merged.filter(F.col("hashtag").isNotNull())
-    cut = heavy.orderBy(F.col("count").desc()).offset(counters).limit(1).select("count").first()
-    cut = int(cut[0]) if cut else 0
-    est = (F.col("count") - F.lit(cut)).cast("double")
-    return heavy.select("hashtag", est.alias("count")).filter(
-        F.col("count") >= F.lit(0.75 * support * total))
+    least = 0.75 * support
+    k = min(int(1 / least) + 1, counters)
+    top = hashtag_occurrences(posts.select("hashtags")).agg(
+        F.count(F.lit(1)).alias("total"), F.expr(f"approx_top_k(hashtag, {k}, {counters})").alias("top"))
+    found = top.select("total", F.explode("top").alias("tag"))
+    return found.filter(F.col("tag.count") >= F.lit(least) * F.col("total")) \
+        .select(F.col("tag.item").alias("hashtag"), F.col("tag.count").cast("double").alias("count"))
 
 
 def approx_like_quantiles(posts: DataFrame, probabilities=(0.5, 0.9, 0.99),

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlytics.functions.windows import window_end, window_start
-from postlytics.operators.joins import maybe_broadcast
 
 
 def dedup_posts(posts: DataFrame) -> DataFrame:
@@ -72,7 +71,7 @@ def late_arrivals(posts: DataFrame, seconds: int = 60, delay_seconds: int = 0,
     prefix = chunk_max.select("_chunk", F.max("_cmax").over(before).alias("_prior"))
     in_chunk = Window.partitionBy("_chunk").orderBy("line_id").rowsBetween(Window.unboundedPreceding, -1)
     running = chunked.withColumn("_local", F.max("created_at").over(in_chunk))
-    joined = running.join(maybe_broadcast(prefix, 5_000_000), "_chunk")
+    joined = running.join(prefix, "_chunk")
     wm = F.greatest(F.col("_prior"), F.col("_local")) - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
     start = window_start(F.col("created_at"), seconds)
     out = joined.select("line_id", "id", "created_at", start.alias("window_start"), wm.alias("watermark"),

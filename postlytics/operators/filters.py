@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from postlytics.functions.geo import point_in_box, rect_overlaps_box
 from postlytics.functions.text import lower_text, tokens_of
-from postlytics.operators.joins import maybe_broadcast
 
 
 def term_tokens(terms: DataFrame) -> DataFrame:
@@ -30,14 +29,13 @@ def term_tokens(terms: DataFrame) -> DataFrame:
 def term_matches(posts: DataFrame, terms: DataFrame, keep=("line_id", "id")) -> DataFrame:
     """(keep..., term_id) for every post line and tracked term it matches.
 
-    Post tokens meet term tokens in an equi-join on the token (the term
-    side is broadcast when its size is checked small); a term matches a
+    Post tokens meet term tokens in an equi-join on the token (Spark
+    broadcasts the term side if it is small); a term matches a
     line when all of its distinct tokens were found.
     """
     keep = list(keep)
     post_tokens = posts.select(*keep, F.explode(F.array_distinct(tokens_of(F.col("text")))).alias("token"))
-    tt = maybe_broadcast(term_tokens(terms))
-    hits = post_tokens.join(tt, "token")
+    hits = post_tokens.join(term_tokens(terms), "token")
     per_term = hits.groupBy(*keep, "term_id", "n_tokens").agg(F.count(F.lit(1)).alias("found"))
     return per_term.filter(F.col("found") == F.col("n_tokens")).select(*keep, "term_id")
 

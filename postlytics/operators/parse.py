@@ -126,11 +126,14 @@ def parse_lines(lines: DataFrame, extras: bool = False) -> DataFrame:
     the post columns, and with ``extras`` the raw geometry, place and
     notice fields that the filter, place and deletion jobs need.
 
-    The JSON is parsed inside a one-element ``explode`` so that filters
+    The JSON is parsed and checked inside one-element ``explode``s so that filters
     on the derived columns cannot be pushed below it and re-parse the
     line.
     """
-    parsed = spread_for_parsing(lines).select("*", F.explode(F.array(F.try_parse_json("line"))).alias("_v"))
+    # A key that occurs twice doesn't make a line invalid; the last value counts.
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    framed = spread_for_parsing(lines).select("*", F.explode(F.array(J.parse_framed(F.col("line")))).alias("_framed"))
+    parsed = framed.select("*", F.explode(F.array(J.unframed(F.col("_framed")))).alias("_v")).drop("_framed")
     v = F.col("_v")
 
     created_raw = J.has_value(v, "$.created_at")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from postlytics.functions.text import hashtag_set, tokens_of
 from postlytics.functions.windows import window_end, window_start
-from postlytics.operators.joins import maybe_broadcast
 
 
 def label_of(score) -> F.Column:
@@ -18,14 +17,14 @@ def label_of(score) -> F.Column:
 def post_sentiment(posts: DataFrame, lexicon: DataFrame, keep=("line_id", "id")) -> DataFrame:
     """Sum of lexicon scores over all token occurrences, and its sign label.
 
-    Tokens are exploded and looked up with a (size-checked) broadcast
-    join; the per-line sum is aggregated partially inside each task, so
+    Tokens are exploded and looked up by a join that broadcasts
+    a small lexicon; the per-line sum is aggregated partially inside each task, so
     the shuffle carries about one row per post.  Lines without any token
     keep a row through ``explode_outer``.
     """
     keep = list(keep)
     toks = posts.select(*keep, F.explode_outer(tokens_of(F.col("text"))).alias("token"))
-    lex = maybe_broadcast(lexicon.select(F.col("word").alias("token"), "score"))
+    lex = lexicon.select(F.col("word").alias("token"), "score")
     scored = toks.join(lex, "token", "left")
     total = scored.groupBy(*keep).agg(F.coalesce(F.sum("score"), F.lit(0)).cast("long").alias("score"))
     return total.withColumn("sentiment", label_of(F.col("score")))

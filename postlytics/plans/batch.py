@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from postlytics.operators import (approx, counts, feed, filters, graph, history, rankings,
                                   sentiment, users)
 from postlytics.operators.parse import parse_lines, posts_of, rejects_of
+from postlytics.session import stored
 from postlytics.sinks import documents as docs
 from postlytics.sources.tables import (read_feed_lines, read_lexicon, read_stored_posts,
                                        read_tracked_terms)
@@ -162,7 +163,8 @@ def apply_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, data_dir: str, seconds: int = 60, delay_seconds: int = 0) -> DataFrame:
     """Lines whose event-time window had closed under the watermark when they arrived."""
-    return feed.late_arrivals(posts(spark, data_dir), seconds, delay_seconds)
+    narrow = stored(posts(spark, data_dir).select("line_id", "id", "created_at", "arrived_at"), "arrivals")
+    return feed.late_arrivals(narrow, seconds, delay_seconds)
 
 
 def feed_health(spark: SparkSession, data_dir: str, seconds: int = 60) -> DataFrame:
@@ -283,9 +285,7 @@ def approx_like_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _four_counts(spark: SparkSession, data_dir: str, seconds: int = 60):
     """Word, hashtag, type and geo counts from one shared parse of the feed."""
-    # Each count re-reads the posts; with ``postlytics.postsTable`` set that
-    # is a pruned columnar scan rather than a parse of the raw feed.
-    p = posts(spark, data_dir)
+    p = stored(posts(spark, data_dir).select("created_at", "text", "hashtags", "is_retweet", "location"), "posts")
     return (counts.word_counts(p, seconds), counts.hashtag_counts(p, seconds),
             counts.type_counts(p, seconds), counts.geo_counts(p, seconds))
 
@@ -355,17 +355,17 @@ def user_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -
 
 def user_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of users over the weighted repost graph."""
-    return graph.pagerank(retweet_graph(spark, data_dir))
+    return graph.pagerank(stored(retweet_graph(spark, data_dir), "edges"))
 
 
 def retweet_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected groups of users in the repost graph (smallest id, size)."""
-    return graph.retweet_components(retweet_graph(spark, data_dir))
+    return graph.retweet_components(stored(retweet_graph(spark, data_dir), "edges"))
 
 
 def retweet_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label-propagation communities of users in the repost graph."""
-    return graph.retweet_communities(retweet_graph(spark, data_dir))
+    return graph.retweet_communities(stored(retweet_graph(spark, data_dir), "edges"))
 
 
 # Spread and change ----------------------------------------------------------

@@ -71,3 +71,19 @@ def test_parse_runs_json_once(spark):
     plan = parse_lines(lines_df(spark, GOLDEN)).filter(F.col("reason").isNull())._jdf.queryExecution() \
         .executedPlan().toString()
     assert plan.count("parseJson") == 1
+
+
+def test_a_line_is_one_json_object_and_nothing_else(spark):
+    """Made-up lines: text after the object is an error, a key that occurs twice is not."""
+    post = '{"created_at":"Mon May 04 06:00:00 +0000 2026","id":1,"text":"}] x","user":{"id":2}}'
+    broken = [post + tail for tail in (" garbage", post, "}", "] x", "," + post, "],1")]
+    lines = lines_df(spark, [post, post + "  ", post.replace('"id":1', '"id":9,"id":1', 1), *broken, post.replace('"id":1', '"id":"12\\n"', 1)])
+    assert sorted((r.line_id, r.id) for r in ingest(lines).collect()) == [(1, 1), (2, 1), (3, 1)]
+    assert {r.line_id: r.reason for r in quarantine(lines).collect()} == {**{i: "not_json" for i in range(4, 10)}, 10: "bad_id"}
+
+
+def test_jobs_parse_the_feed_once(spark, small_dir):
+    from postlytics.plans import batch
+    for job in (batch.index_write, batch.text_export, batch.late_arrivals):
+        plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+        assert "parse_json" not in plan.lower() and "parsejson" not in plan.lower(), job.__name__
