@@ -39,7 +39,7 @@ class WaveletMatrix:
         planes = np.zeros((width, length), dtype=np.uint8)
         ids = ids.astype(np.uint16 if width <= 16 else np.uint32)
         for plane, digit in enumerate(reversed(range(width))):
-            ones = (ids >> digit & 1).astype(bool)
+            ones = (ids & ids.dtype.type(1 << digit)) != 0
             bits = np.packbits(ones)
             planes[plane, :len(bits)] = bits
             ids = np.concatenate([np.compress(~ones, ids), np.compress(ones, ids)])  # much faster than ids[ones]
@@ -102,14 +102,14 @@ class WaveletMatrix:
 
     def tokens(self) -> np.ndarray:
         """All ids in order, undoing one plane's sort after the other."""
-        ids = np.zeros(self.size, dtype=np.uint32)
+        ids = np.zeros(self.size, dtype=np.uint16 if self.width <= 16 else np.uint32)
         for digit, plane in enumerate(reversed(range(self.width))):
-            ones = np.unpackbits(self.planes[plane], count=self.size).astype(bool)
+            ones = np.unpackbits(self.planes[plane], count=self.size).view(bool)
             above, zeros = np.empty_like(ids), int(self.zeros[plane])
             above[np.flatnonzero(~ones)] = ids[:zeros]
-            above[np.flatnonzero(ones)] = ids[zeros:] | np.uint32(1 << digit)
+            above[np.flatnonzero(ones)] = ids[zeros:] | ids.dtype.type(1 << digit)
             ids = above
-        return ids
+        return ids.astype(np.uint32)
 
 
 def write_shards(docs: DataFrame, path: str, tokenizer: str, vocabulary: int, end_id: int = 1,
