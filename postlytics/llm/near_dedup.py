@@ -4,9 +4,13 @@
    Texts with equal sets are one from here on, so copies cost nothing.
 2. Signatures are cut into bands.  Sets that share a band's bucket are
    candidates.  A bucket never makes all its pairs: its members are
-   compared with the bucket's leader, the best leader of each set first.
-3. Sets that are still in different groups after that, but share a bucket,
-   are compared among themselves, so that no link is lost.
+   compared with the bucket's leader, the member with the most bucket mates
+   overall, which is the likeliest to link them all.
+3. Members that a bucket still holds in different groups are compared by
+   their rare shingles: sets above the threshold always share one of the
+   rarest quarter of their shingles, which a passage that thousands of
+   texts quote is not part of.  So no link is lost, and texts that share
+   no more than such a passage never meet.
 4. Every link is confirmed on the full shingle sets.
 """
 
@@ -17,7 +21,7 @@ import hashlib
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlytics.llm.encoding import Cache
@@ -32,8 +36,6 @@ BANDS, BAND_SLOTS = 32, 4
 SLOTS = BANDS * BAND_SLOTS
 #: Sets at the threshold agree in 7 of 8 sketch bits; fewer than this is 4.5 standard deviations below.
 SKETCH_BITS = 95
-#: Ids that are broadcast at most, some 20 MB; more are merged.
-BROADCAST_IDS = 1_000_000
 #: Shingles worked on at once.
 CHUNK = 200_000
 
@@ -127,10 +129,10 @@ def _shingles(docs: DataFrame) -> DataFrame:
     def sets(batches):
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([shingle_set(t or b"").tobytes() for t in batch.column(1).to_pylist()],
-                                           pa.binary())], names=["id", "shingles"])
+                [batch.column(0), pa.array([shingle_set(t or b"").view(np.int64) for t in batch.column(1).to_pylist()],
+                                           pa.list_(pa.int64()))], names=["id", "shingles"])
 
-    return docs.mapInArrow(sets, f"id {docs.schema['id'].dataType.simpleString()}, shingles binary")
+    return docs.mapInArrow(sets, f"id {docs.schema['id'].dataType.simpleString()}, shingles array<long>")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -145,7 +147,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         for batch in batches:
             keep = []
             for left, right in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(side.as_py(), dtype=np.uint64) for side in (left, right))
+                x, y = left.values.to_numpy(), right.values.to_numpy()
                 shared = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * shared >= PERCENT * (len(x) + len(y) - shared))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(keep))
@@ -162,6 +164,29 @@ def _alike() -> Column:
     return (100 * small >= PERCENT * large) & (same >= SKETCH_BITS)
 
 
+def _sharing_rare(sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different groups that may reach the threshold, for sets (id, component, shingles).
+
+    Shingles are ranked from common to rare.  Those up to a shared one bound
+    what two sets can share if no rarer one is shared, so the rarest one that
+    they share passes the test below whenever the sets are alike enough.
+    """
+    size = F.size("shingles").cast("long").alias("n")
+    shingles = sets.select("id", "component", size, F.explode("shingles").alias("shingle"))
+    common = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).filter(F.col("texts") > 1)
+    rank = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("texts"), "shingle"))
+    rare = stored(shingles.join(common, "shingle").withColumn("rank", rank).filter(100 * F.col("rank") >= PERCENT * F.col("n"))
+                  .select("shingle", "id", "component", "n", "rank"), "rare")
+    small, large = (rare.select("shingle", *[F.col(c).alias(f"{side}_{c}") for c in ("id", "component", "n", "rank")])
+                    for side in ("a", "b"))
+    # The smaller set of a pair must share more of itself.
+    small = small.filter((100 + PERCENT) * F.col("a_rank") >= 2 * PERCENT * F.col("a_n"))
+    return small.join(large, "shingle").filter(
+        (F.struct("a_n", "a_id") < F.struct("b_n", "b_id")) & (F.col("a_component") != F.col("b_component"))
+        & ((100 + PERCENT) * F.least("a_rank", "b_rank") >= PERCENT * (F.col("a_n") + F.col("b_n")))) \
+        .select(F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id column, n_shingles, component_id, kept) for every row of ``docs``.
 
@@ -196,20 +221,19 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     # Buckets with company, and each member against its bucket's leader.
     members = distinct.select("id", F.explode("bands").alias("bucket"))
-    leaders = members.groupBy("bucket").agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("size")) \
-        .filter(F.col("size") > 1)
-    led = stored(members.join(leaders, "bucket"), "buckets")
-    first = led.filter(F.col("id") != F.col("leader")).select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
+    company = stored(members.join(members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter(F.col("size") > 1),
+                                  "bucket"), "company")
+    mates = company.groupBy("id").agg(F.sum("size").alias("mates"))
+    leaders = company.join(mates, "id").groupBy("bucket").agg(F.min(F.struct(-F.col("mates"), "id")).alias("first")) \
+        .select("bucket", F.col("first.id").alias("leader"))
+    led = stored(company.join(leaders, "bucket").filter(F.col("id") != F.col("leader")).select("bucket", "id", "leader"), "led")
+    first = led.select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
     first = stored(described(first).filter(_alike()).select("a", "b", (
         F.bit_count(F.col("a_low").bitwiseXOR(F.col("b_low")))
         + F.bit_count(F.col("a_high").bitwiseXOR(F.col("b_high")))).alias("apart")), "candidates")
     best = first.groupBy("a").agg(F.min(F.struct("apart", "b")).alias("best")).select("a", "best.b")
 
-    # Full sets of whatever shares a bucket with a set of like size and sketch.
-    def ends(pairs: DataFrame) -> DataFrame:
-        return pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-
-    sets = stored(_shingles(texts.join(ends(first).hint("merge"), "id", "left_semi")), "full")
+    sets = stored(_shingles(texts.join(mates.select("id").hint("merge"), "id", "left_semi")), "full")
     edges = stored(_confirmed(best, sets), "links")
     component = stored(connected_components(edges, "a", "b"), "components")
 
@@ -223,25 +247,13 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     edges = edges.union(more)
     component = stored(connected_components(edges, "a", "b"), "components")
 
-    # Buckets that still hold several groups: their members without the leader, against each other.
+    # Buckets that still hold several groups, besides the leader that all have been compared with.
     grouped = led.join(component.select(F.col("node").alias("id"), "component"), "id", "left") \
-        .select("bucket", "id", "leader", F.coalesce("component", "id").alias("component"))
-    mixed = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                          F.max("id").alias("last"), F.count(F.lit(1)).alias("size")) \
-        .filter((F.col("low") != F.col("high")) & (F.col("size") > 2)).select("bucket")
-    rest = stored(grouped.join(mixed, "bucket").filter(F.col("id") != F.col("leader")).select("bucket", "id", "component")
-                  .join(about, "id"), "rest")
-    left = rest.select("bucket", F.col("id").alias("a"), F.col("component").alias("a_in"), *[
-        F.col(f"about.{part}").alias(f"a_{part}") for part in ("n", "low", "high")])
-    right = rest.select("bucket", F.col("id").alias("b"), F.col("component").alias("b_in"), *[
-        F.col(f"about.{part}").alias(f"b_{part}") for part in ("n", "low", "high")])
-    last = stored(left.join(right, "bucket").filter((F.col("a") < F.col("b")) & (F.col("a_in") != F.col("b_in")) & _alike())
-                  .select("a", "b").distinct(), "candidates")
-    # Nearly all of them have been read before; only the others' texts are read again.
-    new = stored(ends(last).join(sets.select("id"), "id", "left_anti"), "new")
-    if (n := new.count()) > 0:
-        new = F.broadcast(new) if n <= BROADCAST_IDS else new
-        sets = sets.union(stored(_shingles(texts.join(new, "id", "left_semi")), "full"))
+        .select("bucket", "id", F.coalesce("component", "id").alias("component"))
+    mixed = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
+        .filter(F.col("low") != F.col("high")).select("bucket")
+    rest = stored(grouped.join(mixed, "bucket").select("id", "component").distinct(), "rest")
+    last = stored(_sharing_rare(sets.join(rest, "id")), "candidates")
     edges = edges.union(stored(_confirmed(last, sets), "links"))
     component = connected_components(edges, "a", "b")
 

@@ -202,6 +202,22 @@ def test_near_copies_equal_all_pairs(spark):
     assert all(r.n_shingles == len(plain_shingles(rows[r.doc_id])) and r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_texts_that_quote_one_passage_meet_only_if_alike(spark):
+    """Rare shingles find every pair above the threshold, and few others, among texts with a common part."""
+    rng = random.Random(4)
+    passage = [*range(1, 61)]
+    sets = []
+    for _ in range(60):
+        own = rng.sample(range(100, 10**6), rng.randint(5, 50))
+        sets += [passage + own, passage[rng.randint(0, 3):] + own[rng.randint(0, 12):]]
+    rows = [(i, i, s) for i, s in enumerate(sets)]
+    pairs = near_dedup._sharing_rare(spark.createDataFrame(rows, "id long, component long, shingles array<long>")).collect()
+    found = {tuple(sorted(pair)) for pair in pairs}
+    alike = {(i, j) for j in range(len(sets)) for i in range(j)
+             if 100 * len({*sets[i]} & {*sets[j]}) >= 75 * len({*sets[i]} | {*sets[j]})}
+    assert alike <= found and len(found) == len(pairs) <= 1.5 * len(alike)
+
+
 def test_near_copies_of_odd_tables(spark):
     rows = [(1, "a b c d e f"), (1, "g h i j k l"), (2, "a b c d e f"), (None, "a b c d e f"), (None, "z"), (None, None)]
     found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
