@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlytics.functions.json import DIGITS
 from postlytics.functions.windows import window_end, window_start
 
 
@@ -31,7 +32,7 @@ def duplicate_deliveries(posts: DataFrame) -> DataFrame:
 def deletion_notices(parsed: DataFrame) -> DataFrame:
     """Per id named by a delete notice: earliest notice time and notice count."""
     notices = parsed.filter(F.col("delete_id").isNotNull())
-    ts = F.when(F.col("delete_ts_ms").rlike(r"^[0-9]+$"),
+    ts = F.when(F.col("delete_ts_ms").rlike(DIGITS),
                 F.timestamp_millis(F.col("delete_ts_ms").try_cast("long")))
     return notices.groupBy(F.col("delete_id").alias("id")).agg(
         F.min(ts).alias("deleted_at"), F.count(F.lit(1)).alias("notices"))

@@ -29,12 +29,13 @@ def graph_nodes(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFra
 
 
 def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-7,
-             max_iter: int = 200) -> DataFrame:
+             max_iter: int = 500) -> DataFrame:
     """PageRank over weighted edges (reposter -> author, weight).
 
     rank(v) = (1-d)/N + d * (sum over u->v of rank(u) w(u,v)/W(u) + D/N),
     where D is the rank held by nodes without out-edges.  Iterates until
-    the largest relative change is below ``tol``.
+    the largest relative change is below ``tol``; ranks that have not
+    settled after ``max_iter`` rounds are an error, never a result.
     """
     e = edges.select(F.col("reposter").alias("src"), F.col("author").alias("dst"),
                      F.col("weight").cast("double").alias("w"))
@@ -59,8 +60,8 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-7,
         change = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
         ranks = new.select("node", "has_out", "rank")
         if change is None or change < tol:
-            break
-    return ranks.select(F.col("node").alias("user_id"), "rank")
+            return ranks.select(F.col("node").alias("user_id"), "rank")
+    raise RuntimeError(f"ranks still change by more than {tol} after {max_iter} rounds")
 
 
 def _hooked(edges: DataFrame, larger: bool) -> DataFrame:
@@ -123,7 +124,9 @@ def label_propagation(edges: DataFrame, max_iter: int = 20) -> DataFrame:
     winning ties.  Updating every node at once oscillates on star-shaped
     graphs (a viral author and its reposters), so rounds alternate
     between two halves of the nodes chosen by a hash; the loop stops
-    after two rounds without a change.  Returns (node, community).
+    after two rounds without a change.  Labels need not settle on every
+    graph, so ``max_iter`` rounds are the most, by definition of the result.
+    Returns (node, community).
     """
     und = edges.select(F.col("reposter").alias("u"), F.col("author").alias("v"),
                        F.col("weight").cast("double").alias("w")).filter(F.col("u") != F.col("v"))

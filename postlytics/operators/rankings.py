@@ -40,11 +40,11 @@ def top_words(posts: DataFrame, k: int = 10) -> DataFrame:
 
 def top_liked(posts: DataFrame, k: int = 10) -> DataFrame:
     """Posts with most likes, seen on the post or embedded in a repost."""
-    own = posts.select("id", F.col("favorite_count").cast("long").alias("likes"))
-    embedded = posts.filter(F.col("retweeted_id").isNotNull()
-                            & F.col("retweeted_favorite_count").isNotNull()).select(
-        F.col("retweeted_id").alias("id"), F.col("retweeted_favorite_count").cast("long").alias("likes"))
-    per_id = own.unionByName(embedded).groupBy("id").agg(F.max("likes").alias("likes"))
+    own = F.struct("id", F.col("favorite_count").cast("long").alias("likes"))
+    embedded = F.when(F.col("retweeted_id").isNotNull() & F.col("retweeted_favorite_count").isNotNull(), F.struct(
+        F.col("retweeted_id").alias("id"), F.col("retweeted_favorite_count").cast("long").alias("likes")))
+    seen = posts.select(F.explode(F.array(own, embedded)).alias("seen")).filter(F.col("seen").isNotNull())
+    per_id = seen.groupBy("seen.id").agg(F.max("seen.likes").alias("likes"))
     return top_k(per_id, "id", "likes", k)
 
 

@@ -20,19 +20,29 @@ from postlytics.sources.tables import (read_feed_lines, read_lexicon, read_store
                                        read_tracked_terms)
 
 
-# Session setting naming an ingest table (written by ``plans.pipeline``) that
-# post-based jobs read instead of parsing the raw feed again.
+# Session settings naming an ingest table (written by ``plans.pipeline``) that
+# post-based jobs read instead of parsing the raw feed again, and the folder
+# whose feed it holds; jobs over any other folder parse that folder's feed.
 POSTS_TABLE_CONF = "postlytics.postsTable"
+POSTS_SOURCE_CONF = "postlytics.postsSource"
+
+
+def _posts_table(spark: SparkSession, data_dir: str) -> str | None:
+    """The ingest table that holds the feed of ``data_dir``, if the session names one."""
+    if spark.conf.get(POSTS_SOURCE_CONF, None) != data_dir:
+        return None
+    return spark.conf.get(POSTS_TABLE_CONF, None)
 
 
 def posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalized valid posts of the feed in ``data_dir``.
 
-    When the session sets ``postlytics.postsTable`` to an ingest table of
-    this feed, the posts are read from it (columnar, pruned, with filters
-    pushed to the scan) instead of parsing every JSON line again.
+    When the session sets ``postlytics.postsTable`` to an ingest table and
+    ``postlytics.postsSource`` to ``data_dir``, the posts are read from the
+    table (columnar, pruned, with filters pushed to the scan) instead of
+    parsing every JSON line again.
     """
-    table = spark.conf.get(POSTS_TABLE_CONF, None)
+    table = _posts_table(spark, data_dir)
     if table:
         from postlytics.streaming.feed import read_ingested_posts
         return read_ingested_posts(spark, table)
@@ -53,7 +63,7 @@ def ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed line that is not a valid post, with a reason code."""
-    table = spark.conf.get(POSTS_TABLE_CONF, None)
+    table = _posts_table(spark, data_dir)
     if table:
         from postlytics.streaming.feed import read_quarantine
         return read_quarantine(spark, table)
@@ -117,7 +127,7 @@ def filter_language(spark: SparkSession, data_dir: str, languages=("en",)) -> Da
 
 def _posts_with_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts plus the raw point and place-ring columns the region filter needs."""
-    table = spark.conf.get(POSTS_TABLE_CONF, None)
+    table = _posts_table(spark, data_dir)
     if table:
         from postlytics.streaming.feed import read_ingested_posts
         return read_ingested_posts(spark, table, with_geometry=True)
@@ -133,9 +143,11 @@ def filter_region(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_combined(spark: SparkSession, data_dir: str, track: bool = True,
                     languages=("en",), region: bool = True) -> DataFrame:
     """Lines passing every switched-on filter (terms, languages, region)."""
-    p = _posts_with_geometry(spark, data_dir)
-    terms = read_tracked_terms(spark, data_dir) if track else None
-    return filters.filter_combined(p, terms, languages, region).select("line_id", "id")
+    out = filters.filter_combined(_posts_with_geometry(spark, data_dir), None, languages, region)
+    if track:
+        out = filters.filter_combined(stored(out.select("line_id", "id", "text"), "filtered"),
+                                      read_tracked_terms(spark, data_dir))
+    return out.select("line_id", "id")
 
 
 def tracked_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,10 +167,15 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.duplicate_deliveries(posts(spark, data_dir))
 
 
+def _notices_and_posts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """All lines and the valid posts, with just what deletion jobs read, from one parse."""
+    lines = stored(parsed(spark, data_dir).select("reason", "id", "created_at", "delete_id", "delete_ts_ms"), "notices")
+    return lines, lines.filter(F.col("reason").isNull())
+
+
 def apply_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids named by deletion notices: earliest notice time, notice count, feed and history presence."""
-    p = parsed(spark, data_dir)
-    return feed.apply_deletions(p, posts_of(p), read_stored_posts(spark, data_dir))
+    return feed.apply_deletions(*_notices_and_posts(spark, data_dir), read_stored_posts(spark, data_dir))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str, seconds: int = 60, delay_seconds: int = 0) -> DataFrame:
@@ -169,7 +186,7 @@ def late_arrivals(spark: SparkSession, data_dir: str, seconds: int = 60, delay_s
 
 def feed_health(spark: SparkSession, data_dir: str, seconds: int = 60) -> DataFrame:
     """Per arrival minute: lines, posts, delete and limit notices, rejects and the largest lag."""
-    table = spark.conf.get(POSTS_TABLE_CONF, None)
+    table = _posts_table(spark, data_dir)
     if table:
         from postlytics.streaming.feed import read_ingested_lines
         return feed.feed_health_from_ingest(read_ingested_lines(spark, table), seconds)
@@ -379,11 +396,10 @@ def repost_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user: posts, lines, languages used, the top language and its share."""
     from postlytics.operators.spread import user_language_mix as run
-    return run(posts(spark, data_dir))
+    return run(stored(posts(spark, data_dir).select("user_id", "id", "lang"), "languages"))
 
 
 def deletion_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per deleted id the feed carried: creation, earliest notice and seconds between."""
     from postlytics.operators.spread import deletion_latency as run
-    p = parsed(spark, data_dir)
-    return run(p, posts_of(p))
+    return run(*_notices_and_posts(spark, data_dir))

@@ -7,7 +7,8 @@
 2. The four counts are computed from the written posts table (a
    columnar read of only the columns each count needs) and written
    with their declared schemas.
-3. Index-ready bulk files and, optionally, the plain-text export follow.
+3. The sentiment counts, index-ready documents and bulk files and,
+   optionally, the plain-text export follow.
 4. The repost-graph edge table is written for the graph jobs, and
    deletion notices are honoured by writing the posts table and the
    stored history again without the deleted ids.
@@ -21,11 +22,11 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from postlytics.functions.windows import utc_date
-from postlytics.operators import counts, feed, users
+from postlytics.operators import counts, feed, sentiment, users
 from postlytics.operators.parse import parse_lines
 from postlytics.sinks import documents as docs
 from postlytics.sinks.tables import write_result
-from postlytics.sources.tables import read_feed_lines, read_stored_posts
+from postlytics.sources.tables import read_feed_lines, read_lexicon, read_stored_posts
 from postlytics.streaming.feed import ingested, read_ingested_posts
 
 
@@ -37,7 +38,7 @@ def write_ingest_table(spark: SparkSession, data_dir: str, table_dir: str) -> No
 
 def run_batch_pipeline(spark: SparkSession, data_dir: str, out_dir: str, seconds: int = 60,
                        export_prefix: str | None = None) -> dict[str, str]:
-    """Write the ingest table, the four count tables and the bulk documents.
+    """Write the ingest table, the count tables, their documents and the bulk files.
 
     Returns the paths written, by name.
     """
@@ -55,6 +56,14 @@ def run_batch_pipeline(spark: SparkSession, data_dir: str, out_dir: str, seconds
         paths[name] = os.path.join(out_dir, name)
     tables = {name: spark.read.parquet(path) for name, path in paths.items() if name != "ingested"}
     four = (tables["word_counts"], tables["hashtag_counts"], tables["type_counts"], tables["geo_counts"])
+    for name, to_documents, table in zip(
+            ("word", "hashtag", "type", "geo"),
+            (docs.word_documents, docs.hashtag_documents, docs.type_documents, docs.geo_documents), four):
+        paths[f"{name}_documents"] = os.path.join(out_dir, f"{name}_documents")
+        docs.write_documents(to_documents(table), paths[f"{name}_documents"])
+    paths["sentiment_counts"] = os.path.join(out_dir, "sentiment_counts")
+    sentiment.sentiment_counts(posts, read_lexicon(spark, data_dir), seconds).write.mode("overwrite") \
+        .parquet(paths["sentiment_counts"])
     paths["bulk"] = os.path.join(out_dir, "bulk")
     docs.write_bulk(docs.index_documents(*four), paths["bulk"])
     if export_prefix:

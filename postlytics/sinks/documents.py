@@ -97,7 +97,7 @@ def write_bulk(docs: DataFrame, path: str) -> None:
 
 
 def write_documents(docs: DataFrame, path: str) -> None:
-    """Write newline-delimited JSON documents, partitioned by window day."""
+    """Write newline-delimited JSON documents, replacing earlier output."""
     docs.select("document").write.mode("overwrite").text(path)
 
 

@@ -24,6 +24,10 @@ def test_pipeline_tables_read_back_equal(spark, small_dir, tmp_path):
     assert _same(rejects, batch.quarantine_bad_lines(spark, small_dir))
     assert _same(spark.read.parquet(paths["word_counts"]), batch.word_counts(spark, small_dir))
     assert _same(spark.read.parquet(paths["geo_counts"]), batch.geo_counts(spark, small_dir))
+    assert _same(spark.read.parquet(paths["sentiment_counts"]), batch.sentiment_counts(spark, small_dir))
+    for name in ("word_documents", "hashtag_documents", "type_documents", "geo_documents"):
+        written = spark.read.text(paths[name]).withColumnRenamed("value", "document")
+        assert _same(written, getattr(batch, name)(spark, small_dir).select("document")), name
     bulk = [json.loads(r.value) for r in spark.read.text(paths["bulk"]).collect()]
     n_docs = batch.index_write(spark, small_dir).count()
     actions = [b for b in bulk if set(b) == {"index"} and "_id" in b["index"]]
@@ -48,7 +52,7 @@ def test_pipeline_purges_deleted_ids_and_writes_edges(spark, data_root, tmp_path
 
 
 def test_jobs_read_the_ingest_table_when_configured(spark, small_dir, tmp_path):
-    from postlytics.plans.batch import POSTS_TABLE_CONF
+    from postlytics.plans.batch import POSTS_SOURCE_CONF, POSTS_TABLE_CONF
     from postlytics.plans.pipeline import write_ingest_table
     table = str(tmp_path / "ingested")
     write_ingest_table(spark, small_dir, table)
@@ -56,11 +60,22 @@ def test_jobs_read_the_ingest_table_when_configured(spark, small_dir, tmp_path):
              "ingest_posts", "index_write"]
     parsed_results = {n: getattr(batch, n)(spark, small_dir) for n in names}
     spark.conf.set(POSTS_TABLE_CONF, table)
+    spark.conf.set(POSTS_SOURCE_CONF, small_dir)
     try:
         for n in names:
             from_table = getattr(batch, n)(spark, small_dir)
             plan = from_table._jdf.queryExecution().executedPlan().toString()
             assert "parseJson" not in plan, n
             assert _same(from_table, parsed_results[n]), n
+        other = batch.ingest_posts(spark, small_dir + "/")  # another folder is parsed, not answered from this table
+        assert "parseJson" in other._jdf.queryExecution().executedPlan().toString()
     finally:
+        spark.conf.unset(POSTS_SOURCE_CONF)
         spark.conf.unset(POSTS_TABLE_CONF)
+
+
+def test_jobs_parse_the_feed_once(spark, small_dir):
+    for name in ("top_liked", "user_language_mix", "filter_combined", "apply_deletions", "deletion_latency",
+                 "late_arrivals", "index_write", "text_export"):
+        plan = getattr(batch, name)(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("parseJson") <= 1, name
