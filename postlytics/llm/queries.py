@@ -86,7 +86,7 @@ def bpe_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its URL."""
-    return url_filter.judge_urls(_read(spark, data_dir, "pages"), URL_RULES)
+    return url_filter.judge_urls(_read(spark, data_dir, "pages"), URL_RULES, url_filter.labelled_urls(spark))
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

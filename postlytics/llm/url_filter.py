@@ -7,12 +7,14 @@ a Spark ML transformer, so URLs never leave the JVM.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
+from importlib.resources import files
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 14
@@ -53,16 +55,27 @@ def rule_for(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -> tu
 
 
 def _with_terms(urls: DataFrame) -> DataFrame:
-    """Adds ``terms``: the hashed n-grams of host and path, each marked with where it stands."""
-    def grams(column: str, mark: str) -> Column:
-        text = F.concat(F.lit("^"), F.col(column), F.lit("$"))
+    """Adds ``terms``: the hashed n-grams of host and path, each marked with where it stands.
+
+    All digits of a path count as 0, since page numbers say nothing about a page.
+    """
+    def grams(column: Column, mark: str) -> Column:
+        text = F.concat(F.lit("^"), column, F.lit("$"))
         starts = F.sequence(F.lit(1), F.greatest(F.length(text) - GRAM + 1, F.lit(1)))
         return F.transform(starts, lambda at: F.concat(F.lit(mark), F.substring(text, at, F.lit(GRAM))))
 
-    found = urls.withColumn("grams", F.concat(grams("host", "h"), grams("path", "p")))
+    found = urls.withColumn("grams", F.concat(
+        grams(F.col("host"), "h"), grams(F.translate("path", "123456789", "000000000"), "p")))
     return HashingTF(numFeatures=BUCKETS, binary=True, inputCol="grams", outputCol="terms").transform(found).drop("grams")
 
 
+def labelled_urls(spark: SparkSession) -> DataFrame:
+    """(url, verdict) of ``url_labels.csv``: labelled by hand, known sites and typical names of good and unwanted ones."""
+    with files(__package__).joinpath("url_labels.csv").open(encoding="utf-8", newline="") as lines:
+        rows = [(row["url"], row["verdict"]) for row in csv.DictReader(lines)]
+    return spark.createDataFrame(rows, "url string, verdict string")
+
+
 def learn_urls(labelled: DataFrame) -> LogisticRegressionModel | None:
     """Fit the model on ``labelled`` (host, path, verdict: allow or block).
 

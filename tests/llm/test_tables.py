@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from postlytics.llm import exact_dedup, near_dedup, packing, token_shards, url_filter
+from postlytics.llm import exact_dedup, near_dedup, packing, queries, token_shards, url_filter
 from postlytics.llm.encoding import read_tokenizer
 from postlytics.session import scratch_path
 
@@ -266,3 +266,20 @@ def test_url_model_learns_from_labels(spark):
     assert not re.search("Python|ArrowEval|Pandas", found._jdf.queryExecution().executedPlan().toString())
 
 
+def test_labelled_urls_carry_over_to_other_hosts(spark):
+    labelled = url_filter.labelled_urls(spark).withColumn("part", F.crc32(F.col("url").cast("binary")) % 5)
+    seen, unseen = labelled.filter("part > 0"), labelled.filter("part = 0").withColumnRenamed("verdict", "truth")
+    found = url_filter.judge_urls(unseen, [], seen, "url").join(unseen, "url")
+    share = {r.truth: r.share for r in found.groupBy("truth").agg(F.avg((F.col("truth") == F.col("verdict")).cast("int")).alias("share")).collect()}
+    assert share["allow"] > 0.7 and share["block"] > 0.7
+
+
+def test_url_verdicts_block_unwanted_hosts_without_a_rule(spark, tmp_path):
+    # Made-up hosts; none is in the labelled table.
+    hosts = {"www.city-casino.net": "block", "adult-pics.net": "block", "www.botanical-garden.net": "allow", "m.townlibrary.net": "allow"}
+    rows = [(i, f"https://{host}/en/{i}") for i, host in enumerate(hosts)]
+    spark.createDataFrame(rows, "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = queries.url_verdicts(spark, str(tmp_path)).collect()
+    assert {r.host: r.verdict for r in found} == hosts and all(r.rule is None for r in found)
+
+
