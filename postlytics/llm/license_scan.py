@@ -4,13 +4,16 @@ A template is the notice's wording with two kinds of marked regions:
 ``<<optional ...>>`` may be missing, ``<<any N>>`` stands for up to N
 replaceable words (a name, a year).  Each template is compiled to an
 automaton over words.  A passage matches if its mandatory wording is the
-template's, word for word; case and punctuation don't count.
+template's, word for word; case and punctuation don't count.  Of templates
+that match from the same word only the longest match counts, so a notice
+with further conditions isn't taken for the shorter one that it begins with.
 """
 
 from __future__ import annotations
 
 import re
 from functools import lru_cache
+from itertools import permutations, product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -45,11 +48,22 @@ TEMPLATES = {
     "lgpl": ["under the <<optional terms of the>> gnu lesser general public license",
              "under the <<optional terms of the>> gnu library general public license"],
     "mpl-2": ["subject to the terms of the mozilla public license v 2 <<optional 0>>"],
-    "cc-by": ["licensed under <<optional a>> <<optional the>> cc by <<optional 4 0>>",
-              "licensed under a creative commons attribution <<any 2>> international license"],
-    "cc-by-nc": ["licensed under <<optional a>> <<optional the>> cc by nc <<optional 4 0>>"],
 }
 
+#: Spellings of the elements that restrict a Creative Commons licence.
+_ELEMENTS = {
+    "nc": ["nc", "noncommercial", "non commercial"],
+    "sa": ["sa", "sharealike", "share alike"],
+    "nd": ["nd", "noderivatives", "noderivs", "no derivatives", "no derivs"],
+}
+_VERSION = "<<optional 1 0>> <<optional 2 0>> <<optional 2 5>> <<optional 3 0>> <<optional 4 0>>"
+for _kind in [(), ("nc",), ("sa",), ("nd",), ("nc", "sa"), ("nc", "nd")]:
+    _names = [" ".join(["", *words]) for order in permutations(_kind) for words in product(*map(_ELEMENTS.get, order))]
+    TEMPLATES["-".join(["cc-by", *_kind])] = [
+        f"licensed under <<optional a>> <<optional the>> {wording}" for name in _names for wording in
+        (f"cc by{name} {_VERSION}",
+         f"creative commons attribution{name} {_VERSION} <<optional international>> <<optional unported>> license")]
+
 #: A-Z become a-z; digits, letters and all non-ASCII bytes stay; every other byte ends a word.
 _FOLD = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in bytes(range(256)).lower())
 
@@ -100,8 +114,13 @@ class Automaton:
 
 
 @lru_cache(maxsize=1)
-def automata() -> list[tuple[str, Automaton]]:
-    return [(label, Automaton(text)) for label, texts in TEMPLATES.items() for text in texts]
+def automata() -> dict[bytes, list[tuple[str, Automaton]]]:
+    """Labels and automata of all templates by the wording that they begin with."""
+    found: dict[bytes, list[tuple[str, Automaton]]] = {}
+    for label, texts in TEMPLATES.items():
+        for automaton in map(Automaton, texts):
+            found.setdefault(automaton.lead, []).append((label, automaton))
+    return found
 
 
 def _places(line: bytes, phrase: bytes) -> list[int]:
@@ -125,11 +144,16 @@ def scan(text: bytes, phrases: dict[str, str]) -> tuple:
             places += found
             base.add(label)
             spans += [(at, at + phrase.count(" ") + 1) for at in found]
-    for label, automaton in automata():
-        for at in _places(line, automaton.lead):
-            if end := automaton.match(words, at):
-                labels.add(label)
-                spans.append((at, end))
+    longest: dict[int, tuple[int, set[str]]] = {}  # first word -> end and labels of the longest notice there
+    for lead, templates in automata().items():
+        for at in _places(line, lead):
+            for label, automaton in templates:
+                end, own = automaton.match(words, at), longest.get(at, (1, set()))
+                if end >= own[0]:
+                    longest[at] = end, {label} | (own[1] if end == own[0] else set())
+    for at, (end, own) in longest.items():
+        labels |= own
+        spans.append((at, end))
     covered, reach = 0, 0
     for start, end in sorted(spans):
         covered += max(0, end - max(start, reach))
