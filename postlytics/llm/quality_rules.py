@@ -1,11 +1,14 @@
 """Quality rules whose cutoffs keep a promise: they reject few good documents.
 
-Each rule rejects texts whose measure lies above a cutoff.  Which cutoff is
-safe is decided by documents that people labelled good.  An exact
+Each rule has a measure and a level that ordinary prose hardly exceeds.  A
+text's badness is its worst measure in multiples of that level, and texts
+are rejected whose badness lies above a cutoff.  As one cutoff serves all
+rules, a few hundred labels prove it.  Which cutoff is safe is decided by
+documents that people labelled good.  An exact
 binomial bound turns "k of n good documents would be rejected" into "at
 most a share of ``risk`` of all good documents would be, with confidence".
-Every stratum (a language, say) has cutoffs of its own.  The confidence is
-divided among all strata and rules, so it holds for all of them together.
+Every stratum (a language, say) has a cutoff of its own.  The confidence is
+divided among all strata, so it holds for all of them together.
 """
 
 from __future__ import annotations
@@ -18,19 +21,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Share of a stratum's good documents that all rules together may reject, and the chance that it is exceeded.
+#: Share of a stratum's good documents that the rules may reject, and the chance that it is exceeded.
 RISK = 0.02
 CHANCE = 0.05
 FEATURES = ("n_words", "word_chars", "n_symbols", "n_capitals", "n_lines", "n_dup_lines", "n_repeat_words")
-#: Rule -> its measure, from 0 to 1, higher for worse texts.
+#: Rule -> its measure, from 0 to 1, higher for worse texts, and the level that ordinary prose hardly exceeds.
 RULES = {
-    "symbols": "n_symbols / (word_chars + 1)",
-    "capitals": "n_capitals / (word_chars + 1)",
-    "repeated_lines": "n_dup_lines / (n_lines + 1)",
-    "repeated_words": "n_repeat_words / (n_words + 1)",
+    "symbols": ("n_symbols / (word_chars + 1)", 0.02),
+    "capitals": ("n_capitals / (word_chars + 1)", 0.2),
+    "repeated_lines": ("n_dup_lines / (n_lines + 1)", 0.3),
+    "repeated_words": ("n_repeat_words / (n_words + 1)", 0.2),
 }
-#: Cutoffs tried, from lenient to strict.
-CUTOFFS = tuple(round(0.9 * 0.85**i, 4) for i in range(28))
+#: Cutoffs tried for the badness, from lenient (no text exceeds the first) to strict.
+CUTOFFS = tuple(round(50 * 0.85**i, 4) for i in range(40))
 
 _SYMBOLS = b"#*$%&|<>"
 _CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
@@ -89,8 +92,9 @@ def is_safe(rejected: int, good: int, risk: float, chance: float) -> bool:
     return total <= chance
 
 
-def _measure(rule: str, features: str) -> Column:
-    expression = RULES[rule]
+def badness(features: str) -> Column:
+    """The worst measure of a text, in multiples of its rule's level."""
+    expression = f"greatest({', '.join(f'{measure} / {level}D' for measure, level in RULES.values())})"
     for name in sorted(FEATURES, key=len, reverse=True):
         expression = expression.replace(name, f"`{features}`.{name}")
     return F.expr(expression)
@@ -98,30 +102,25 @@ def _measure(rule: str, features: str) -> Column:
 
 def safe_cutoffs(good_docs: DataFrame, features: str, stratum: str, risk: float = RISK,
                  chance: float = CHANCE) -> list[tuple]:
-    """(stratum, one cutoff per rule) from documents labelled good; a null cutoff never rejects.
+    """(stratum, cutoff) from documents labelled good; a null cutoff never rejects.
 
     Only counts per stratum reach the driver.  Cutoffs are tried from
     lenient to strict up to the first that isn't proven safe, which needs
     no further correction.  Strata with too few good documents to prove
     anything have no row, and so number at most the labels over that count.
     """
-    per_rule = risk / len(RULES)
-    enough = int(log(1 / chance) / per_rule)
-    counts = [F.count_if(_measure(rule, features) > cutoff).alias(f"{rule}_{i}")
-              for rule in RULES for i, cutoff in enumerate(CUTOFFS)]
-    rows = good_docs.groupBy(F.col(stratum).alias("stratum")).agg(F.count(F.lit(1)).alias("good"), *counts) \
-        .filter(F.col("good") >= enough).collect()
+    enough = int(log(1 / chance) / risk)
+    counts = [F.count_if(F.col("badness") > cutoff).alias(f"over_{i}") for i, cutoff in enumerate(CUTOFFS)]
+    rows = good_docs.select(F.col(stratum).alias("stratum"), badness(features).alias("badness")).groupBy("stratum") \
+        .agg(F.count(F.lit(1)).alias("good"), *counts).filter(F.col("good") >= enough).collect()
     found = []
     for row in rows:
-        cutoffs = []
-        for rule in RULES:
-            last = None
-            for i, cutoff in enumerate(CUTOFFS):
-                if not is_safe(row[f"{rule}_{i}"], row.good, per_rule, chance / len(rows) / len(RULES)):
-                    break
-                last = cutoff
-            cutoffs.append(last)
-        found.append((row.stratum, *cutoffs))
+        last = None
+        for i, cutoff in enumerate(CUTOFFS):
+            if not is_safe(row[f"over_{i}"], row.good, risk, chance / len(rows)):
+                break
+            last = cutoff
+        found.append((row.stratum, last))
     return found
 
 
@@ -131,8 +130,8 @@ def judge(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     """``docs`` with a struct column: the features, and ``kept``.
 
     ``labels`` (id, 0/1) name the good documents among ``docs`` that the
-    cutoffs are tested on.  Documents of a stratum without proven
-    cutoffs (too few labels; an unknown language) are kept.  Null texts
+    cutoffs are tested on.  Documents of a stratum without a proven
+    cutoff (too few labels; an unknown language) are kept.  Null texts
     have zeros for all features.  Other columns and repeated rows stay.
     """
     measured = add_features(docs.select(F.col(id_column).alias("id"), F.col(stratum_column).alias("stratum"),
@@ -141,8 +140,7 @@ def judge(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     cutoffs = safe_cutoffs(measured.join(good, "id", "left_semi"), "features", "stratum")
     out = add_features(docs, text_column, into)
     over = F.lit(False)
-    for stratum, *limits in cutoffs:
-        above = [_measure(rule, into) > limit for rule, limit in zip(RULES, limits) if limit is not None]
-        for rule_breaks in above:
-            over = over | (F.col(stratum_column).eqNullSafe(F.lit(stratum)) & rule_breaks)
+    for stratum, limit in cutoffs:
+        if limit is not None:
+            over = over | (F.col(stratum_column).eqNullSafe(F.lit(stratum)) & (badness(into) > limit))
     return out.withColumn(into, F.col(into).withField("kept", ~over))
