@@ -19,32 +19,74 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Labels and the wording of their notices.
+#: {} stands for the last warranty, which has two spellings.
+_MIT = (
+    "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+    "documentation files the software to deal in the software without restriction including without limitation the "
+    "rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit "
+    "persons to whom the software is furnished to do so subject to the following conditions the above copyright notice "
+    "and this permission notice <<optional including the next paragraph>> shall be included in all copies or substantial "
+    "portions of the software the software is provided as is without warranty of any kind express or implied including "
+    "but not limited to the warranties of merchantability fitness for a particular purpose and {} in no "
+    "event shall <<any 12>> be liable for any claim damages or other liability whether in an action of contract tort or "
+    "otherwise arising from out of or in connection with the software or the use or other dealings in the software"
+)
+_ISC = (
+    "permission to use copy modify <<optional and>> <<optional or>> distribute this software for any purpose with or "
+    "without fee is hereby granted provided that the above copyright notice and this permission notice appear in all "
+    "copies the software is provided as is and <<any 12>> disclaims all warranties with regard to this software including "
+    "all implied warranties of merchantability and fitness in no event shall <<any 12>> be liable for any special direct "
+    "indirect or consequential damages or any damages whatsoever resulting from loss of use data or profits whether in an "
+    "action of contract negligence or other tortious action arising out of or in connection with the use or performance "
+    "of this software"
+)
+#: {} stands for the conditions that only some versions have.
+_BSD = (
+    "redistribution and use in source and binary forms with or without modification are permitted provided that the "
+    "following conditions are met <<optional 1>> <<optional a>> redistributions of source code must retain the above "
+    "copyright notice this list of conditions and the following disclaimer <<optional 2>> <<optional b>> redistributions "
+    "in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the "
+    "documentation and or other materials provided with the distribution {} this software is provided by <<any 12>> as is "
+    "and any express or implied warranties including but not limited to the implied warranties of merchantability and "
+    "fitness for a particular purpose are disclaimed in no event shall <<any 12>> be liable for any direct indirect "
+    "incidental special exemplary or consequential damages including but not limited to procurement of substitute goods "
+    "or services loss of use data or profits or business interruption however caused and on any theory of liability "
+    "whether in contract strict liability or tort <<optional including negligence or otherwise>> arising in any way out "
+    "of the use of this software even if advised of the possibility of such damage"
+)
+_ADVERTISING = (
+    "<<optional 3>> <<optional c>> all advertising materials mentioning features or use of this software must display the "
+    "following acknowledgement this product includes software developed by <<any 20>>"
+)
+_PROMOTION = "be used to endorse or promote products derived from this software without specific prior written permission"
+_ENDORSEMENTS = [
+    f"<<optional 3>> <<optional 4>> <<optional c>> <<optional d>> neither the name of <<any 12>> may {_PROMOTION}",
+    f"<<optional 3>> <<optional 4>> <<optional c>> <<optional d>> neither the name of <<any 12>> nor the names of <<any 6>> "
+    f"contributors may {_PROMOTION}",
+    f"<<optional 3>> <<optional 4>> <<optional c>> <<optional d>> the name of <<any 12>> may not {_PROMOTION}",
+]
+
+#: Labels and the wording of their notices: short ones, and the whole texts of licences that are short themselves.
 TEMPLATES = {
     "mit": [
         "released under the <<optional terms of the>> mit license",
         "licensed under the <<optional terms of the>> mit license",
-        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
-        "documentation files the software to deal in the software without restriction including without limitation the "
-        "rights to use copy modify merge publish distribute sublicense and or sell copies of the software",
-    ],
-    "isc": [
-        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
-        "granted provided that the above copyright notice and this permission notice appear in all copies",
+        _MIT.format("noninfringement"),
+        _MIT.format("non infringement"),
     ],
+    "isc": [_ISC],
     "bsd": [
-        "redistribution and use in source and binary forms with or without modification are permitted provided that the "
-        "following conditions are met",
         "licensed under the <<any 2>> bsd license",
+        *[_BSD.format(more) for more in ["", *_ENDORSEMENTS, *[f"{_ADVERTISING} {own}" for own in _ENDORSEMENTS]]],
     ],
     "apache-2": [
         "licensed under the apache license version 2 <<optional 0>> <<optional the license you may not use this file "
         "except in compliance with the license>>",
     ],
     "gpl-2": ["under the <<optional terms of the>> gnu general public license <<optional as published by the free "
-              "software foundation either>> version 2"],
+              "software foundation>> <<optional either>> version 2"],
     "gpl-3": ["under the <<optional terms of the>> gnu general public license <<optional as published by the free "
-              "software foundation either>> version 3"],
+              "software foundation>> <<optional either>> version 3"],
     "lgpl": ["under the <<optional terms of the>> gnu lesser general public license",
              "under the <<optional terms of the>> gnu library general public license"],
     "mpl-2": ["subject to the terms of the mozilla public license v 2 <<optional 0>>"],
