@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 import struct
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 from tokenizers import Tokenizer
@@ -119,3 +119,16 @@ def read_tokenizer(path: str) -> str:
     """The tokenizer's JSON text, to be sent to the executors as a broadcast."""
     with open(path, encoding="utf-8") as file:
         return file.read()
+
+
+def blocks(sizes: Iterable[int], limit: int) -> Iterator[tuple[int, int]]:
+    """(start, stop) of consecutive items that together stay within ``limit``; a larger item is alone."""
+    start = total = stop = 0
+    for stop, size in enumerate(sizes):
+        if stop > start and total + size > limit:
+            yield start, stop
+            start, total = stop, 0
+        total += size
+        stop += 1
+    if stop > start:
+        yield start, stop

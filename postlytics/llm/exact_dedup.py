@@ -24,6 +24,9 @@ def mark_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     its rows does.  A null id stays only where the group has no other.
     All rows and columns are returned; ``into`` must not be among them.
     """
+    own = into
+    while any(column.lower().startswith(f"{own}_".lower()) for column in docs.columns):
+        own += "_"
     text = F.coalesce(F.col(text_column), F.lit(""))
     digest, salt = F.sha2(text, 256), F.pmod(F.xxhash64(F.col(id_column)), F.lit(SALTS)).cast("int")
 
@@ -35,16 +38,16 @@ def mark_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         F.bit_or(F.expr("shiftleft(1L, salt)")).alias("salts"))
     # Only texts with copies are looked up, once for each salt that holds any.
     copied = groups.filter(F.col("group_size") > 1).select(
-        F.col("digest").alias(f"{into}_digest"), F.col("keep_id").alias(f"{into}_keep"),
-        F.col("group_size").alias(f"{into}_size"),
+        F.col("digest").alias(f"{own}_digest"), F.col("keep_id").alias(f"{own}_keep"),
+        F.col("group_size").alias(f"{own}_size"),
         F.explode(F.filter(F.sequence(F.lit(0), F.lit(SALTS - 1)),
-                           lambda bit: F.call_function("getbit", F.col("salts"), bit) == 1)).alias(f"{into}_salt"))
+                           lambda bit: F.call_function("getbit", F.col("salts"), bit) == 1)).alias(f"{own}_salt"))
 
-    keys = {f"{into}_digest": digest, f"{into}_salt": salt}
+    keys = {f"{own}_digest": digest, f"{own}_salt": salt}
     found = docs.withColumns(keys).join(copied, list(keys), "left")
     first = F.row_number().over(Window.partitionBy(*keys, id_column).orderBy(F.lit(0))) == 1
-    keep_id = F.when(F.col(f"{into}_size").isNull(), F.col(id_column)).otherwise(F.col(f"{into}_keep"))
+    keep_id = F.when(F.col(f"{own}_size").isNull(), F.col(id_column)).otherwise(F.col(f"{own}_keep"))
     return found.select(*docs.columns, F.struct(
-        keep_id.alias("keep_id"), F.coalesce(f"{into}_size", F.lit(1)).cast("long").alias("group_size"),
+        keep_id.alias("keep_id"), F.coalesce(f"{own}_size", F.lit(1)).cast("long").alias("group_size"),
         (F.col(id_column).eqNullSafe(keep_id) & first).alias("kept"),
-        F.col(f"{into}_digest").alias("text_sha256")).alias(into))
+        F.col(f"{own}_digest").alias("text_sha256")).alias(into))

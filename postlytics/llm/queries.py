@@ -14,11 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlytics.llm import (
+    alignment,
     bpe,
     exact_dedup,
     license_scan,
+    line_dedup,
     near_dedup,
     packing,
+    periodic_runs,
     quality_classifier,
     quality_rules,
     token_counts,
@@ -30,6 +33,9 @@ from postlytics.session import checkpoint_root, scratch_path, stored
 
 TOKENIZER = "word_bpe_49k.json"
 VOCABULARY = 49_408
+#: The two tokenizers whose tokens are aligned.
+BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 #: Tokens that a training sequence holds.
 SEQUENCE = 2048
 #: Documents with a lower quality score are rejected.
@@ -149,6 +155,44 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
                         "licenses.score")
 
 
+def lines_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of every document other documents hold too, and a digest of the lines that stay."""
+    found = line_dedup.drop_repeated_lines(_read(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "lines.n_lines", "lines.n_dropped", F.sha2("lines.text", 256).alias("kept_sha256"))
+
+
+def repeated_phrases(docs: DataFrame) -> DataFrame:
+    """Per document the number of runs of a repeated phrase, the longest one, and digests of all runs and of the text without repeats."""
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text")).select("doc_id", "repeats.*")
+    # The longest first; of equal ones that which starts first, then that of the smallest period.
+    longest = F.array_min(F.transform("runs", lambda run: F.struct(
+        (-run["length"]).alias("less"), run["start"].alias("start"), run["period"].alias("period"))))
+    written = F.array_join(F.transform("runs", lambda run: F.concat_ws(",", run["start"], run["length"], run["period"])), "\n")
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", (-F.col("longest.less")).alias("length"),
+        "longest.period", F.floor(-1000 * F.col("longest.less") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.when(F.size("runs") > 0, F.concat(written, F.lit("\n"))).otherwise(""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in every document, and how typical their meetings are in all documents."""
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, PIECE_TOKENIZER), "rb") as file:
+        pieces = file.read()
+    found = alignment.align_tokens(_read(spark, data_dir, "documents"),
+                                   read_tokenizer(os.path.join(folder, BYTE_LEVEL_TOKENIZER)), pieces)
+    written = F.array_join(F.transform("groups", lambda group: F.concat(
+        F.array_join(group["a"].cast("array<string>"), ","), F.lit("|"), F.array_join(group["b"].cast("array<string>"), ","))), ";")
+    linked = stored(found.select(
+        "doc_id", *[F.size(F.flatten(F.col("groups")[side])).cast("long").alias(f"n_{side}") for side in "ab"],
+        F.size("groups").cast("long").alias("n_groups"), alignment.links().alias("links"),
+        F.when(F.size("groups") > 0, F.sha2(written, 256)).otherwise("").alias("groups_sha256")), "aligned-tokens")
+    return alignment.rate_links(linked).select(
+        "doc_id", "n_a", "n_b", "n_groups", F.size("links").cast("long").alias("n_links"), "rated.n_best", "rated.count_sum",
+        "groups_sha256")
+
+
 def _unused(docs: DataFrame, name: str) -> str:
     """A column name that ``docs`` doesn't have yet."""
     taken = {column.lower() for column in docs.columns}

@@ -17,6 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlytics.session import materialize
+
 BUCKETS = 1 << 14
 GRAM = 4
 #: Labelled URLs the model is fitted on, at most.
@@ -86,7 +88,7 @@ def learn_urls(labelled: DataFrame) -> LogisticRegressionModel | None:
     sample = labelled.select("host", "path", "verdict").dropna().distinct() \
         .orderBy(F.xxhash64("host", "path"), "host", "path", "verdict").limit(TRAINING_URLS)
     rows = _with_terms(sample).select("terms", (F.col("verdict") == "block").cast("double").alias("label"))
-    rows = rows.checkpoint()
+    rows = materialize(rows)
     if rows.select("label").distinct().count() < 2:
         return None
     return LogisticRegression(featuresCol="terms", labelCol="label", regParam=0.01, maxIter=50).fit(rows)
