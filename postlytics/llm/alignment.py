@@ -12,21 +12,21 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterable
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain, count
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tiktoken import Encoding
 from tokenizers import Tokenizer
 
-from postlytics.llm.encoding import CACHE_ENTRIES, blocks
+from postlytics.llm.encoding import blocks
 
 #: Only what a pre-token can hold is merged; this is the split of byte-level vocabularies.
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -35,9 +35,11 @@ MUCH_SPACE = re.compile(r"\s{2000}")
 #: No sentencepiece token goes on from a letter or mark into a space, so texts are cut there.
 SPACE = re.compile(r" (?<=\S )(?!\Z)")
 #: Bytes of text aligned at once; longer texts are aligned alone.
-BLOCK_BYTES = 1_000_000
+BLOCK_BYTES = 250_000
+#: Pieces and ids that an encoder remembers before it starts afresh; together about 50 MB.
+KNOWN_PIECES, KNOWN_IDS = 200_000, 2_000_000
 
-GROUPS = "groups array<struct<a: array<int>, b: array<int>>>"
+ALIGNED = "n_a long, n_b long, groups string, links array<struct<a: int, b: int>>"
 
 
 def _byte_letters() -> dict[str, int]:
@@ -51,10 +53,7 @@ class ByteLevelEncoder:
     """Ids by a byte-level BPE tokenizer, given as its JSON text; strings of special tokens are plain text."""
 
     def __init__(self, source: str):
-        self.exact = Tokenizer.from_str(source)
-        self.exact.encode_special_tokens = True
-        self.exact.no_truncation()
-        self.exact.no_padding()
+        self.source = source
         spec, letters = json.loads(source), _byte_letters()
         vocabulary = spec["model"]["vocab"]
         merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in spec["model"]["merges"]]
@@ -66,6 +65,15 @@ class ByteLevelEncoder:
         self.lengths = np.zeros(max(ranks.values()) + 1, np.int64)
         self.lengths[list(ranks.values())] = list(map(len, ranks))
 
+    @cached_property
+    def exact(self) -> Tokenizer:
+        """The tokenizer itself, slower and rarely needed."""
+        exact = Tokenizer.from_str(self.source)
+        exact.encode_special_tokens = True
+        exact.no_truncation()
+        exact.no_padding()
+        return exact
+
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each text after a space, all in a row, and where each text's end.
 
@@ -122,7 +130,7 @@ class PairEncoder:
         self.ends = [np.zeros(1, np.int64)] * 2
 
     def _learn(self, pieces: Iterable[str]) -> None:
-        if len(self.numbers) > CACHE_ENTRIES or max(map(len, self.ids)) > 8 * CACHE_ENTRIES:
+        if len(self.numbers) > KNOWN_PIECES or max(map(len, self.ids)) > KNOWN_IDS:
             self._forget()
         new = [piece for piece in dict.fromkeys(pieces) if piece not in self.numbers]
         self.numbers.update(zip(new, count(len(self.numbers))))
@@ -173,46 +181,56 @@ def overlaps(a: pd.DataFrame, b: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFra
     return forth, back[back["start"] < back["at"]]
 
 
-def group_tokens(a: Side, b: Side) -> pa.Array:
-    """The groups of every document."""
+def group_ends(a: Side, b: Side) -> np.ndarray:
+    """The last token of every group on both sides, in order."""
     forth, back = overlaps(token_table(a, "a"), token_table(b, "b"))
     # Where both tokens of a pair end together, so does a group.
     last = [pairs.loc[pairs["at"] + pairs[own] == pairs["start"] + pairs[other], ["a", "b"]].to_numpy()
             for pairs, own, other in ((forth, "size_a", "size_b"), (back, "size_b", "size_a"))]
-    ends = np.sort(np.concatenate([[[-1, -1]], *last]), axis=0, kind="stable") + 1
-    members = [pa.ListArray.from_arrays(pa.array(ends[:, i].astype(np.int32)), pa.array(side.ids)) for i, side in enumerate((a, b))]
-    documents = np.searchsorted(ends[:, 0], np.append(0, a.ends))
-    return pa.ListArray.from_arrays(pa.array(documents.astype(np.int32)), pa.StructArray.from_arrays(members, names=["a", "b"]))
+    return np.sort(np.concatenate(last), axis=0, kind="stable")
+
+
+def _lists(ends: np.ndarray, values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), values)
+
+
+def aligned(a: Side, b: Side) -> list[pa.Array]:
+    """The columns that :func:`align_tokens` returns, but for the id."""
+    last = group_ends(a, b)
+    documents = np.searchsorted(last[:, 0], a.ends)
+    members = [pc.binary_join(_lists(last[:, i] + 1, pa.array(side.ids).cast(pa.string())), ",") for i, side in enumerate((a, b))]
+    groups = pc.binary_join(_lists(documents, pc.binary_join_element_wise(*members, "|")), ";")
+    links = pa.StructArray.from_arrays([pa.array(side.ids[last[:, i]]) for i, side in enumerate((a, b))], names=["a", "b"])
+    return [*(pa.array(np.diff(side.ends, prepend=0)) for side in (a, b)), groups, _lists(documents, links)]
 
 
 def align_tokens(docs: DataFrame, byte_level: str, pieces: bytes, id_column: str = "doc_id",
                  text_column: str = "text") -> DataFrame:
-    """(id column, groups): the smallest groups of token ids that cover the same bytes, in order.
+    """(id column, n_a, n_b, groups, links): how the tokens of both sides meet in each text.
 
-    ``byte_level`` is the JSON text of a byte-level BPE tokenizer,
-    ``pieces`` a sentencepiece model.  Both encode each whole text after
+    ``byte_level`` is the JSON text of a byte-level BPE tokenizer (a),
+    ``pieces`` a sentencepiece model (b).  Both encode each whole text after
     one space, without special tokens; strings of special tokens are plain
-    text.  Null and empty texts, and those that a tokenizer changes, have
-    no groups.  One row per row of ``docs``: repeated rows and null ids
-    come out as they went in, other columns are ignored.
+    text.  ``n_a`` and ``n_b`` count the tokens.  ``groups`` names the
+    smallest groups of ids that cover the same bytes, as in
+    ``a1,a2|b1;a3|b2,b3``; ``links`` holds the ids (a, b) that end each.
+    Null and empty texts, and those that a tokenizer changes, have no
+    tokens.  One row per row of ``docs``: repeated rows and null ids come
+    out as they went in, other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast((byte_level, pieces))
 
     def align(batches):
         encode = _encoder(*shared.value)
         for batch in batches:
-            whole = [text or "" for text in batch.column(1).to_pylist()]
-            for start, stop in blocks(map(len, whole), BLOCK_BYTES):
-                groups = group_tokens(*encode(whole[start:stop]))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, stop - start), groups], names=[id_column, "groups"])
+            sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_pylist()
+            for start, stop in blocks(sizes, BLOCK_BYTES):
+                rows = batch.slice(start, stop - start)
+                columns = aligned(*encode([text or "" for text in rows.column(1).to_pylist()]))
+                yield pa.RecordBatch.from_arrays([rows.column(0), *columns], names=[id_column, "n_a", "n_b", "groups", "links"])
 
     rows = docs.select(id_column, F.col(text_column).alias("text"))
-    return rows.mapInArrow(align, f"{rows.schema[0].name} {rows.schema[0].dataType.simpleString()}, {GROUPS}")
-
-
-def links(groups: str = "groups") -> Column:
-    """The tokens that end a group together, as an array of (a, b) ids."""
-    return F.transform(groups, lambda group: F.struct(F.element_at(group["a"], -1).alias("a"), F.element_at(group["b"], -1).alias("b")))
+    return rows.mapInArrow(align, f"{rows.schema[0].name} {rows.schema[0].dataType.simpleString()}, {ALIGNED}")
 
 
 def link_counts(linked: DataFrame, column: str = "links") -> DataFrame:
@@ -226,24 +244,19 @@ def link_counts(linked: DataFrame, column: str = "links") -> DataFrame:
 
 
 def rate_links(linked: DataFrame, column: str = "links", into: str = "rated") -> DataFrame:
-    """``linked`` with a struct: n_best, the links whose b is linked to no other id more often, and count_sum over all links.
+    """``linked`` with a struct in place of the links: n_links, n_best and count_sum.
 
-    Counts are those of all rows.  Rows without links have zeros.
+    ``n_best`` counts the links whose b is linked to no other id more often,
+    ``count_sum`` adds up how often each link occurs in all rows.  Rows
+    without links have zeros.  The table of counts is broadcast, so the links
+    of a row never leave their task.
     """
-    table = link_counts(linked, column).toArrow()
-    a, b, n, best = (table.column(name).to_numpy() for name in ("a", "b", "n", "best"))
-    keys = a.astype(np.int64) << 32 | b
-    order = np.argsort(keys)
-    shared = linked.sparkSession.sparkContext.broadcast((keys[order], n[order], best[order]))
-
-    @F.arrow_udf("n_best long, count_sum long")
-    def rate(rows: pa.Array) -> pa.Array:
-        keys, n, best = shared.value
-        pairs = rows.flatten()
-        own = pairs.field("a").to_numpy().astype(np.int64) << 32 | pairs.field("b").to_numpy()
-        at = np.searchsorted(keys, own)
-        ends = np.cumsum(np.append(0, pa.compute.fill_null(pa.compute.list_value_length(rows), 0).to_numpy(zero_copy_only=False)))
-        sums = [pa.array(np.diff(np.append(0, np.cumsum(values[at], dtype=np.int64))[ends])) for values in (best, n)]
-        return pa.StructArray.from_arrays(sums, names=["n_best", "count_sum"])
-
-    return linked.withColumn(into, rate(column))
+    others = [name for name in linked.columns if name != column]
+    # Numbered before the links are taken apart, so that repeated rows stay apart.
+    numbered = linked.select(F.struct(F.monotonically_increasing_id().alias("number"), *others).alias("row"), column)
+    rows = numbered.select("row", F.explode_outer(column).alias("link"))
+    counts = F.broadcast(link_counts(linked, column))
+    return rows.join(counts, (F.col("link.a") == F.col("a")) & (F.col("link.b") == F.col("b")), "left") \
+        .groupBy("row").agg(F.struct(F.count("n").alias("n_links"), F.count_if("best").alias("n_best"),
+                                     F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("count_sum")).alias(into)) \
+        .select(*[F.col("row")[name].alias(name) for name in others], into)

@@ -182,15 +182,9 @@ def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
         pieces = file.read()
     found = alignment.align_tokens(_read(spark, data_dir, "documents"),
                                    read_tokenizer(os.path.join(folder, BYTE_LEVEL_TOKENIZER)), pieces)
-    written = F.array_join(F.transform("groups", lambda group: F.concat(
-        F.array_join(group["a"].cast("array<string>"), ","), F.lit("|"), F.array_join(group["b"].cast("array<string>"), ","))), ";")
-    linked = stored(found.select(
-        "doc_id", *[F.size(F.flatten(F.col("groups")[side])).cast("long").alias(f"n_{side}") for side in "ab"],
-        F.size("groups").cast("long").alias("n_groups"), alignment.links().alias("links"),
-        F.when(F.size("groups") > 0, F.sha2(written, 256)).otherwise("").alias("groups_sha256")), "aligned-tokens")
-    return alignment.rate_links(linked).select(
-        "doc_id", "n_a", "n_b", "n_groups", F.size("links").cast("long").alias("n_links"), "rated.n_best", "rated.count_sum",
-        "groups_sha256")
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    linked = stored(found.select("doc_id", "n_a", "n_b", "links", digest), "aligned-tokens")
+    return alignment.rate_links(linked).select("doc_id", "n_a", "n_b", F.col("rated.n_links").alias("n_groups"), "rated.*", "groups_sha256")
 
 
 def _unused(docs: DataFrame, name: str) -> str:

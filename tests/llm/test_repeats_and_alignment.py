@@ -197,5 +197,5 @@ def test_alignment_keeps_rows(spark):
         models = a.read(), b.read()
     docs = spark.createDataFrame([(1, "one two", 1), (1, "one two", 1), (None, None, 2), (None, "", 3)], "doc_id long, text string, groups int")
     found = alignment.align_tokens(docs, *models).collect()
-    assert [r.doc_id for r in found] == [1, 1, None, None] and [len(r.groups) for r in found] == [2, 2, 0, 0]
+    assert [r.doc_id for r in found] == [1, 1, None, None] and [len(r.groups.split(";")) for r in found if r.n_a] == [2, 2]
     assert alignment.align_tokens(docs.limit(0), *models).count() == 0
