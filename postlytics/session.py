@@ -75,6 +75,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def ensure_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder that streams read or write, unless it is there; returns ``path``."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+    return path
+
+
 def stored(df, name: str):
     """Write ``df`` as Parquet in the shared folder once and return a frame reading it.
 

@@ -71,19 +71,36 @@ def _with_action(df: DataFrame, index: str, key_cols) -> DataFrame:
     return out.withColumn("action", action)
 
 
+def indexed_words(words: DataFrame) -> DataFrame:
+    return _with_action(words.select("*", F.to_json(F.struct("word", "count")).alias("document")),
+                        WORD_INDEX, [F.col("word")])
+
+
+def indexed_hashtags(hashtags: DataFrame) -> DataFrame:
+    return _with_action(hashtags.select("*", F.to_json(F.struct("hashtag", "count")).alias("document")),
+                        HASHTAG_INDEX, [F.col("hashtag")])
+
+
+def indexed_types(types: DataFrame) -> DataFrame:
+    return _with_action(types.select("*", F.to_json(F.struct(
+        "tweet_type", F.col("start_millis").alias("timestamp"), "count")).alias("document")),
+        TYPE_INDEX, [F.col("tweet_type")])
+
+
+def indexed_locations(geos: DataFrame) -> DataFrame:
+    return _with_action(geos.select("*", geo_document(F.col("lat"), F.col("lon"), F.col("count")).alias("document")),
+                        GEO_INDEX, [F.col("lat").cast("string"), F.col("lon").cast("string")])
+
+
+#: Result -> its documents with index, stable id and bulk action line.
+INDEXED = {"word": indexed_words, "hashtag": indexed_hashtags, "type": indexed_types, "geo": indexed_locations}
+
+
 def index_documents(words: DataFrame, hashtags: DataFrame, types: DataFrame,
                     geos: DataFrame) -> DataFrame:
     """All count documents with their index, stable id and bulk action line."""
-    w = _with_action(words.select("*", F.to_json(F.struct("word", "count")).alias("document")),
-                     WORD_INDEX, [F.col("word")])
-    h = _with_action(hashtags.select("*", F.to_json(F.struct("hashtag", "count")).alias("document")),
-                     HASHTAG_INDEX, [F.col("hashtag")])
-    t = _with_action(types.select("*", F.to_json(F.struct(
-        "tweet_type", F.col("start_millis").alias("timestamp"), "count")).alias("document")),
-        TYPE_INDEX, [F.col("tweet_type")])
-    g = _with_action(geos.select("*", geo_document(F.col("lat"), F.col("lon"), F.col("count")).alias("document")),
-                     GEO_INDEX, [F.col("lat").cast("string"), F.col("lon").cast("string")])
-    return w.unionByName(h).unionByName(t).unionByName(g)
+    return indexed_words(words).unionByName(indexed_hashtags(hashtags)) \
+        .unionByName(indexed_types(types)).unionByName(indexed_locations(geos))
 
 
 def bulk_lines(docs: DataFrame) -> DataFrame:
@@ -101,18 +118,25 @@ def write_documents(docs: DataFrame, path: str) -> None:
     docs.select("document").write.mode("overwrite").text(path)
 
 
+def _export_line(*parts) -> F.Column:
+    return F.concat(F.lit("("), *parts, F.lit(","), F.col("count").cast("string"), F.lit(")")).alias("line")
+
+
+#: Result -> its export file and the function that writes its rows as lines.
+EXPORTED = {
+    "word": (WORD_FILE, lambda rows: rows.select(_export_line(F.col("word")))),
+    "hashtag": (HASHTAG_FILE, lambda rows: rows.select(_export_line(F.col("hashtag")))),
+    "type": (TYPE_FILE, lambda rows: rows.select(
+        _export_line(F.col("tweet_type"), F.lit(","), F.col("start_millis").cast("string")))),
+    "geo": (GEO_FILE, lambda rows: rows.select(_export_line(
+        F.lit("("), shortest_float_text(F.col("lat")), F.lit(","), shortest_float_text(F.col("lon")), F.lit(")")))),
+}
+
+
 def export_lines(words: DataFrame, hashtags: DataFrame, types: DataFrame, geos: DataFrame) -> DataFrame:
     """(file, line) rows of the plain-text export of the four counts."""
-    def line(*parts):
-        return F.concat(F.lit("("), *parts, F.lit(")"))
-    c = F.col("count").cast("string")
-    w = words.select(F.lit(WORD_FILE).alias("file"), line(F.col("word"), F.lit(","), c).alias("line"))
-    h = hashtags.select(F.lit(HASHTAG_FILE).alias("file"), line(F.col("hashtag"), F.lit(","), c).alias("line"))
-    t = types.select(F.lit(TYPE_FILE).alias("file"), line(
-        F.col("tweet_type"), F.lit(","), F.col("start_millis").cast("string"), F.lit(","), c).alias("line"))
-    g = geos.select(F.lit(GEO_FILE).alias("file"), line(
-        F.lit("("), shortest_float_text(F.col("lat")), F.lit(","), shortest_float_text(F.col("lon")),
-        F.lit("),"), c).alias("line"))
+    w, h, t, g = (lines(rows).select(F.lit(name).alias("file"), "line")
+                  for rows, (name, lines) in zip((words, hashtags, types, geos), EXPORTED.values()))
     return w.unionByName(h).unionByName(t).unionByName(g)
 
 

@@ -1,26 +1,37 @@
-"""Live windowed counts with checkpointed state and idempotent batch output.
+"""Windowed counts of the feed, each window written once, when it has closed.
 
 Each count runs as its own streaming aggregation over the posts stream:
-tumbling windows on the arrival clock, a watermark that evicts closed
-windows from the state store, and update mode, so every micro-batch
-emits the new running totals of the (window, key) pairs it touched.
-``foreachBatch`` writes those rows into a folder named after the batch
-id, overwriting it on a replay, so a restart from the checkpoint never
-counts a line twice.  The current table is the latest row per
-(window, key); a window is final once the watermark has passed its end.
+tumbling windows and a watermark, in append mode.  The state holds open
+windows only; a window that the watermark has passed is written and
+forgotten.  ``foreachBatch`` writes closed windows into a folder named
+after the batch id and overwrites it on a replay, so a restart from the
+checkpoint neither loses nor repeats a window.
+
+A watermark only moves when rows arrive.  A second, tiny stream of clock
+ticks moves it too: a tick says that everything up to a time has arrived,
+which closes the last windows of a feed that pauses or ends.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlytics.functions.geo import shortest_float_text
 from postlytics.functions.text import explode_words, lowered_hashtags
 from postlytics.operators.counts import tweet_type
+from postlytics.session import ensure_folder
 
-KINDS = ("word", "hashtag", "type", "geo")
+#: Result -> its key columns.
+KEYS = {"word": "word string", "hashtag": "hashtag string", "type": "tweet_type string", "geo": "lat float, lon float"}
+KINDS = tuple(KEYS)
+
+
+def key_columns(kind: str) -> list[str]:
+    return [column.split()[0] for column in KEYS[kind].split(", ")]
 
 
 def keyed_rows(posts: DataFrame, kind: str, time_col: str) -> DataFrame:
@@ -38,116 +49,78 @@ def keyed_rows(posts: DataFrame, kind: str, time_col: str) -> DataFrame:
     raise ValueError(f"unknown count kind {kind!r}")
 
 
-KEYS = {"word": ["word"], "hashtag": ["hashtag"], "type": ["tweet_type"], "geo": ["lat", "lon"]}
+def clock_stream(spark: SparkSession, clock_dir: str) -> DataFrame:
+    """The ticks written so far and from now on."""
+    return spark.readStream.schema("t timestamp").parquet(ensure_folder(spark, clock_dir))
 
 
-def windowed_counts(posts: DataFrame, kind: str, seconds: int = 60, time_col: str = "arrived_at",
-                    delay: str = "1 minute") -> DataFrame:
-    rows = keyed_rows(posts, kind, time_col).withWatermark("t", delay)
-    agg = rows.groupBy(F.window("t", f"{int(seconds)} seconds").alias("w"), *KEYS[kind]).count()
-    return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      *KEYS[kind], "count")
+def tick(spark: SparkSession, clock_dir: str, until_micros: int) -> None:
+    """Promise that all rows up to a time (microseconds since 1970) have arrived; rows that come later count as late."""
+    spark.range(1).select(F.timestamp_micros(F.lit(until_micros)).alias("t")).coalesce(1).write.mode("append").parquet(clock_dir)
 
 
-def _batch_writer(out_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(int(batch_id))).write.mode("overwrite").parquet(
-            os.path.join(out_dir, f"batch_id={int(batch_id)}"))
-    return write
+def windowed_counts(rows: DataFrame, keys: list[str], clock: DataFrame, seconds: int, delay: str) -> DataFrame:
+    """Final counts of ``rows`` (t and keys) per window; ticks of ``clock`` add no row."""
+    # A batch may hold rows of one stream only.  Keys that depend on t keep the state's schema the same even then.
+    absent = {key: F.when(F.col("t").isNull(), F.lit("0").cast(rows.schema[key].dataType)) for key in keys}
+    ticks = clock.select((F.col("t") + F.expr(f"INTERVAL '{delay}'")).alias("t"), F.lit(0).alias("one")).withColumns(absent)
+    both = rows.select("t", F.lit(1).alias("one"), *keys).unionByName(ticks) \
+        .withColumns({key: F.when(F.col("t").isNotNull(), F.col(key)) for key in keys})
+    counted = both.withWatermark("t", delay) \
+        .groupBy(F.window("t", f"{int(seconds)} seconds").alias("w"), *keys).agg(F.sum("one").alias("count"))
+    return counted.filter(F.col("count") > 0) \
+        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *keys, "count")
 
 
-def start_counts(posts: DataFrame, kind: str, out_dir: str, checkpoint_dir: str, seconds: int = 60,
-                 time_col: str = "arrived_at", delay: str = "1 minute", available_now: bool = True):
-    """Start one live count; returns the StreamingQuery."""
-    counts = windowed_counts(posts, kind, seconds, time_col, delay)
-    writer = (counts.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(_batch_writer(out_dir)))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+def start_query(frame: DataFrame, checkpoint_dir: str, write: Callable[[DataFrame, int], None],
+                available_now: bool = True, interval: str = "10 seconds"):
+    """Start an append query that hands every batch with new rows to ``write(batch, batch_id)``."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        if not batch.isEmpty():
+            write(batch, batch_id)
+        batch.unpersist()
 
+    writer = frame.writeStream.outputMode("append").option("checkpointLocation", checkpoint_dir).foreachBatch(handle)
+    return writer.trigger(**({"availableNow": True} if available_now else {"processingTime": interval})).start()
 
-COMPACTED = "_compacted"
 
+def write_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Add a batch to the table in ``out_dir``; a replayed batch replaces itself."""
+    batch.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch_id={int(batch_id)}"))
 
-def _latest_compaction(spark: SparkSession, out_dir: str):
-    """(path, batch id) of the newest compacted snapshot, or (None, -1)."""
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(os.path.join(out_dir, COMPACTED))
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    best = (None, -1)
-    if fs.exists(base):
-        for st in fs.listStatus(base):
-            name = st.getPath().getName()
-            if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                n = int(name.split("=", 1)[1])
-                if n > best[1]:
-                    best = (st.getPath().toString(), n)
-    return best
 
+def read_counts(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
+    """The counts of all closed windows."""
+    rows = spark.read.schema(f"window_start timestamp, window_end timestamp, {KEYS[kind]}, count long") \
+        .parquet(ensure_folder(spark, out_dir)).select("window_start", "window_end", *key_columns(kind), "count")
+    return with_start_millis(rows, kind)
 
-def _log_rows(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
-    """Rows of the newest snapshot plus every batch written after it."""
-    keys = ["window_start", "window_end", *KEYS[kind]]
-    snap, upto = _latest_compaction(spark, out_dir)
-    rows = spark.read.parquet(out_dir).filter(F.col("batch_id") > F.lit(upto)).select(*keys, "count", "batch_id")
-    if snap:
-        rows = spark.read.parquet(snap).select(*keys, "count", "batch_id").unionByName(rows)
-    return rows
 
+def with_start_millis(rows: DataFrame, kind: str) -> DataFrame:
+    """Type counts carry their window's start in epoch milliseconds as well."""
+    if kind != "type":
+        return rows
+    return rows.select("window_start", "window_end", "tweet_type", F.unix_millis("window_start").alias("start_millis"), "count")
 
-def read_counts(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
-    """The current counts: the latest emitted row of every (window, key)."""
-    keys = ["window_start", "window_end", *KEYS[kind]]
-    latest = _log_rows(spark, out_dir, kind).groupBy(*keys).agg(F.max_by("count", "batch_id").alias("count"))
-    if kind == "type":
-        latest = latest.select("window_start", "window_end", "tweet_type",
-                               F.unix_millis("window_start").alias("start_millis"), "count")
-    return latest
-
-
-def compact_counts(spark: SparkSession, out_dir: str, kind: str) -> str | None:
-    """Write a snapshot of the current counts as of the newest batch.
-
-    Readers then take the snapshot plus later batches only; earlier
-    batch folders are pruned by their partition value.  Nothing is
-    deleted.  Returns the snapshot path, or None when there is nothing
-    new to compact.
-    """
-    keys = ["window_start", "window_end", *KEYS[kind]]
-    newest = spark.read.parquet(out_dir).agg(F.max("batch_id")).first()[0]
-    _, upto = _latest_compaction(spark, out_dir)
-    if newest is None or newest <= upto:
-        return None
-    rows = _log_rows(spark, out_dir, kind).filter(F.col("batch_id") <= F.lit(newest))
-    snap = rows.groupBy(*keys).agg(F.max_by("count", "batch_id").alias("count")) \
-        .withColumn("batch_id", F.lit(int(newest)))
-    path = os.path.join(out_dir, COMPACTED, f"upto={int(newest)}")
-    snap.write.mode("overwrite").parquet(path)
-    return path
+
+def late_rows(posts: DataFrame, counted: DataFrame, kind: str, time_col: str) -> int:
+    """How many rows of ``posts`` missed their window: those of closed windows that no count holds."""
+    closed, found = counted.agg(F.unix_micros(F.max("window_end")), F.sum("count")).first()
+    if closed is None:
+        return 0
+    return keyed_rows(posts, kind, time_col).filter(F.col("t") < F.timestamp_micros(F.lit(closed))).count() - found
 
 
 def long_form(spark: SparkSession, out_dirs: dict[str, str]) -> DataFrame:
     """The four counts as (result, window_start, window_end, key, count)."""
-    from postlytics.functions.geo import shortest_float_text
-    parts = []
+    out = None
     for kind, path in out_dirs.items():
         df = read_counts(spark, path, kind)
         if kind == "geo":
             key = F.concat(shortest_float_text(F.col("lat")), F.lit(","), shortest_float_text(F.col("lon")))
         else:
-            key = F.col(KEYS[kind][0])
-        parts.append(df.select(F.lit(kind).alias("result"), "window_start", "window_end",
-                               key.alias("key"), "count"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+            key = F.col(key_columns(kind)[0])
+        part = df.select(F.lit(kind).alias("result"), "window_start", "window_end", key.alias("key"), "count")
+        out = part if out is None else out.unionByName(part)
     return out
-
-
-def top_board(spark: SparkSession, out_dir: str, k: int = 10) -> DataFrame:
-    """Top-k hashtags per window from the current live counts."""
-    latest = read_counts(spark, out_dir, "hashtag")
-    w = Window.partitionBy("window_start", "window_end").orderBy(F.col("count").desc(), F.col("hashtag").asc())
-    ranked = latest.withColumn("rank", F.row_number().over(w).cast("int"))
-    return ranked.filter(F.col("rank") <= int(k)).select("window_start", "window_end", "rank", "hashtag", "count")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from postlytics.functions.windows import utc_date
 from postlytics.operators.parse import parse_lines
 from postlytics.schema import FEED_LINES, POST_COLUMNS
+from postlytics.session import ensure_folder
 
 # Raw geometry kept beside each post so that streams can apply the region filter.
 GEOMETRY_COLUMNS = ("point_lat", "point_lon", "ring_vertices", "ring_min_lat", "ring_max_lat",
@@ -47,17 +48,14 @@ def ingested(lines: DataFrame) -> DataFrame:
 
 
 def start_ingest(lines: DataFrame, table_dir: str, checkpoint_dir: str,
-                 available_now: bool = True, query_name: str | None = None):
+                 available_now: bool = True, interval: str = "10 seconds"):
     """Start the ingest query: append every parsed line to ``table_dir``."""
     writer = (ingested(lines).writeStream.format("parquet")
               .option("path", table_dir)
               .option("checkpointLocation", checkpoint_dir)
               .partitionBy("status", "created_date")
               .outputMode("append"))
-    if query_name:
-        writer = writer.queryName(query_name)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return writer.trigger(**({"availableNow": True} if available_now else {"processingTime": interval})).start()
 
 
 def read_ingested_posts(spark: SparkSession, table_dir: str, with_geometry: bool = False) -> DataFrame:
@@ -77,13 +75,12 @@ def read_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
     return df.filter(F.col("status") == STATUS_REJECTED).select("line_id", "arrived_at", "line", "reason")
 
 
-def posts_stream(spark: SparkSession, table_dir: str, files_per_trigger: int | None = None,
-                 with_geometry: bool = False) -> DataFrame:
-    """The posts table as a stream; only files committed by the ingest query are read."""
-    schema = spark.read.parquet(table_dir).schema
-    reader = spark.readStream.schema(schema)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
-    df = reader.parquet(table_dir)
+def posts_stream(spark: SparkSession, table_dir: str, with_geometry: bool = False) -> DataFrame:
+    """The posts table as a stream; only files committed by the ingest query are read.
+
+    The stream may start before the first line is ingested.
+    """
+    schema = ingested(spark.createDataFrame([], FEED_LINES)).schema
+    df = spark.readStream.schema(schema).parquet(ensure_folder(spark, table_dir))
     extra = GEOMETRY_COLUMNS if with_geometry else ()
     return df.filter(F.col("status") == STATUS_POST).select(*POST_COLUMNS, *extra)

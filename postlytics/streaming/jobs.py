@@ -4,7 +4,8 @@ Each job takes the landing folder and a work folder (on shared storage
 in production), runs its queries to the end of the available input
 (``availableNow``), and returns the resulting table.  Called again with
 more files in the landing folder, a job resumes from its checkpoints:
-nothing is lost and nothing is counted twice.
+nothing is lost and nothing is counted twice.  ``start_post_analytics``
+runs without end instead.
 """
 
 from __future__ import annotations
@@ -14,7 +15,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlytics.operators.counts import hashtag_counts
 from postlytics.operators.filters import stream_filter
+from postlytics.operators.rankings import top_k_per_window
+from postlytics.session import ensure_folder
 from postlytics.sinks import documents as docs
 from postlytics.streaming import counts as live
 from postlytics.streaming.dedup import read_dedup, start_dedup
@@ -29,16 +33,6 @@ def _run(query):
     return query
 
 
-def dropped_by_watermark(query) -> int:
-    """Rows the query's stateful operators dropped as too late, over its recent progress."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
-            value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
-            total += int(value or 0)
-    return total
-
-
 def ingest_table(work_dir: str) -> str:
     return os.path.join(work_dir, "ingested")
 
@@ -75,86 +69,127 @@ def prefer_rocksdb(spark: SparkSession) -> None:
         spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB)
 
 
-def run_live_counts(spark: SparkSession, work_dir: str, kinds=live.KINDS, seconds: int = 60,
-                    time_col: str = "arrived_at", delay: str = "1 minute", tag: str = "live",
-                    terms: DataFrame | None = None, languages=None, region: bool = False,
-                    dropped: dict | None = None) -> dict[str, str]:
-    """Advance each live count over the posts ingested so far; returns their folders.
+def clock_folder(work_dir: str, tag: str) -> str:
+    return os.path.join(work_dir, f"{tag}_clock")
+
+
+def start_live_counts(spark: SparkSession, work_dir: str, kinds=live.KINDS, seconds: int = 60,
+                      time_col: str = "arrived_at", delay: str = "1 minute", tag: str = "live",
+                      terms: DataFrame | None = None, languages=None, region: bool = False,
+                      export_prefix: str | None = None, available_now: bool = True) -> list:
+    """Start one query per count over the ingested posts; each appends its closed windows to its table.
 
     ``terms``, ``languages`` and ``region`` switch on the term, language
-    and North America filters before counting.
+    and North America filters before counting.  Index actions for the
+    closed windows go to the ``bulk`` folder, text lines to
+    ``export_prefix`` + file name, both by result and batch.
     """
     prefer_rocksdb(spark)
     filtered = terms is not None or languages is not None or region
-    out = {}
+    queries = []
     for kind in kinds:
         posts = posts_stream(spark, ingest_table(work_dir), with_geometry=filtered)
         if filtered:
             posts = stream_filter(posts, terms, languages, region)
-        out_dir = os.path.join(work_dir, f"{tag}_{kind}_counts")
-        ckpt = os.path.join(work_dir, "_checkpoints", f"{tag}_{kind}")
-        query = _run(live.start_counts(posts, kind, out_dir, ckpt, seconds, time_col, delay))
-        if dropped is not None:
-            dropped[kind] = dropped.get(kind, 0) + dropped_by_watermark(query)
-        out[kind] = out_dir
-    return out
+        counted = live.windowed_counts(live.keyed_rows(posts, kind, time_col), live.key_columns(kind),
+                                       live.clock_stream(spark, clock_folder(work_dir, tag)), seconds, delay)
+
+        def write(batch: DataFrame, batch_id: int, kind=kind) -> None:
+            rows = live.with_start_millis(batch, kind)
+            docs.write_bulk(docs.INDEXED[kind](rows), os.path.join(work_dir, f"{tag}_bulk", kind, f"batch_id={batch_id}"))
+            if export_prefix:
+                name, lines = docs.EXPORTED[kind]
+                lines(rows).write.mode("overwrite").text(f"{export_prefix}{name}/batch_id={batch_id}")
+            live.write_batch(batch, batch_id, count_table(work_dir, kind, tag))
+
+        queries.append(live.start_query(counted, os.path.join(work_dir, "_checkpoints", f"{tag}_{kind}"), write, available_now))
+    return queries
+
+
+def count_table(work_dir: str, kind: str, tag: str = "live") -> str:
+    return os.path.join(work_dir, f"{tag}_{kind}_counts")
+
+
+def run_live_counts(spark: SparkSession, work_dir: str, kinds=live.KINDS, seconds: int = 60, time_col: str = "arrived_at",
+                    tag: str = "live", finish: bool = False, **options) -> dict[str, str]:
+    """Advance live counts over the posts ingested so far; returns their tables.
+
+    With ``finish`` the last windows are closed too.  Do that when the feed
+    has ended: posts that still come for them are late and not counted.
+    """
+    for query in start_live_counts(spark, work_dir, kinds, seconds, time_col, tag=tag, **options):
+        _run(query)
+    if finish:
+        newest = read_ingested_posts(spark, ingest_table(work_dir)).agg(F.unix_micros(F.max(time_col))).first()[0]
+        if newest is not None:
+            live.tick(spark, clock_folder(work_dir, tag), newest + 1_000_000 * seconds)
+            return run_live_counts(spark, work_dir, kinds, seconds, time_col, tag, **options)
+    return {kind: count_table(work_dir, kind, tag) for kind in kinds}
 
 
 def stream_counts(spark: SparkSession, landing_dir: str, work_dir: str, kind: str,
-                  files_per_trigger: int = 1, seconds: int = 60) -> DataFrame:
-    """Ingest, then advance one live count on the arrival clock; its current rows."""
+                  files_per_trigger: int = 1, seconds: int = 60, finish: bool = False) -> DataFrame:
+    """Ingest, then advance one live count on the arrival clock; its closed windows."""
     run_ingest(spark, landing_dir, work_dir, files_per_trigger)
-    dirs = run_live_counts(spark, work_dir, kinds=(kind,), seconds=seconds)
+    dirs = run_live_counts(spark, work_dir, kinds=(kind,), seconds=seconds, finish=finish)
     return live.read_counts(spark, dirs[kind], kind)
 
 
 def post_analytics_stream(spark: SparkSession, landing_dir: str, work_dir: str,
-                          files_per_trigger: int = 1, seconds: int = 60,
-                          export_prefix: str | None = None, terms: DataFrame | None = None,
-                          languages=None, region: bool = False) -> DataFrame:
-    """The whole job: ingest, four live counts, their documents and exports.
-
-    Window length, filters (tracked terms, languages, the North America
-    region) and the text-export prefix are arguments.  Returns the four
-    counts in long form: (result, window_start, window_end, key, count).
+                          files_per_trigger: int = 1, finish: bool = False, **options) -> DataFrame:
+    """The whole job up to the end of the available input: ingest, four live counts, their documents and exports.
+
+    Options are those of :func:`start_live_counts`: window length, filters
+    and the text-export prefix.  Returns the closed windows of all counts
+    in long form: (result, window_start, window_end, key, count).
     """
     run_ingest(spark, landing_dir, work_dir, files_per_trigger)
-    dirs = run_live_counts(spark, work_dir, seconds=seconds, terms=terms, languages=languages,
-                           region=region)
-    words = live.read_counts(spark, dirs["word"], "word")
-    tags = live.read_counts(spark, dirs["hashtag"], "hashtag")
-    types = live.read_counts(spark, dirs["type"], "type")
-    geos = live.read_counts(spark, dirs["geo"], "geo")
-    docs.write_bulk(docs.index_documents(words, tags, types, geos), os.path.join(work_dir, "bulk"))
-    if export_prefix:
-        docs.write_text_export(docs.export_lines(words, tags, types, geos), export_prefix)
-    return live.long_form(spark, dirs)
+    return live.long_form(spark, run_live_counts(spark, work_dir, finish=finish, **options))
+
+
+def start_post_analytics(spark: SparkSession, landing_dir: str, work_dir: str,
+                         files_per_trigger: int = 100, **options) -> list:
+    """Start the whole job and leave it running: lines are counted as their files land.
+
+    No table needs to exist yet.  Hand the returned queries to
+    :func:`run_until_stopped`; a restart goes on from the checkpoints.
+    """
+    lines = feed_stream(spark, ensure_folder(spark, landing_dir), files_per_trigger)
+    ingest = start_ingest(lines, ingest_table(work_dir), os.path.join(work_dir, "_checkpoints", "ingest"), available_now=False)
+    return [ingest, *start_live_counts(spark, work_dir, available_now=False, **options)]
+
+
+def run_until_stopped(queries: list) -> None:
+    """Wait until one of the queries stops, then stop the others; an error of any is raised."""
+    try:
+        while all(query.isActive for query in queries):
+            queries[0].awaitTermination(1)
+    finally:
+        for query in queries:
+            query.stop()
+    for query in queries:
+        if query.exception() is not None:
+            raise query.exception()
 
 
 def stream_event_time_counts(spark: SparkSession, landing_dir: str, work_dir: str,
                              files_per_trigger: int = 1, seconds: int = 60,
-                             delay: str = "10 minutes") -> DataFrame:
+                             delay: str = "10 minutes", finish: bool = False) -> DataFrame:
     """The four counts on creation time; lines later than the watermark are dropped.
 
-    Rows whose window had already been passed by the watermark when they
-    arrived are not counted (``numRowsDroppedByWatermark`` in the query
-    progress reports them).
+    :func:`event_time_dropped` tells how many.
     """
     run_ingest(spark, landing_dir, work_dir, files_per_trigger)
-    dropped: dict = {}
-    dirs = run_live_counts(spark, work_dir, seconds=seconds, time_col="created_at", delay=delay,
-                           tag="event", dropped=dropped)
-    report = os.path.join(work_dir, "event_time_dropped")
-    spark.createDataFrame([(k, int(v)) for k, v in dropped.items()], "result string, dropped long") \
-        .write.mode("append").parquet(report)
-    return live.long_form(spark, dirs)
+    return live.long_form(spark, run_live_counts(spark, work_dir, seconds=seconds, time_col="created_at",
+                                                 delay=delay, tag="event", finish=finish))
 
 
 def event_time_dropped(spark: SparkSession, work_dir: str) -> DataFrame:
-    """Rows dropped as late by the event-time counts, per result, summed over all runs."""
-    from pyspark.sql import functions as F
-    return spark.read.parquet(os.path.join(work_dir, "event_time_dropped")).groupBy("result").agg(
-        F.sum("dropped").alias("dropped"))
+    """(result, dropped): rows that came too late for their window, exact over all runs."""
+    posts = read_ingested_posts(spark, ingest_table(work_dir))
+    dropped = [(kind, live.late_rows(posts, live.read_counts(spark, count_table(work_dir, kind, "event"), kind), kind, "created_at"))
+               for kind in live.KINDS]
+    return spark.createDataFrame(dropped, "result string, dropped long")
 
 
 def stream_dedup_posts(spark: SparkSession, landing_dir: str, work_dir: str,
@@ -171,10 +206,18 @@ def stream_dedup_posts(spark: SparkSession, landing_dir: str, work_dir: str,
 
 def stream_top_hashtags(spark: SparkSession, landing_dir: str, work_dir: str,
                         files_per_trigger: int = 1, k: int = 10) -> DataFrame:
-    """Hourly top-k hashtag boards on the arrival clock, from live counts."""
+    """Hourly top-k hashtag boards on the arrival clock, the current hour's included.
+
+    Closed hours come from their final counts, open ones from the posts
+    that have arrived since.
+    """
     run_ingest(spark, landing_dir, work_dir, files_per_trigger)
     dirs = run_live_counts(spark, work_dir, kinds=("hashtag",), seconds=3600, tag="hourly")
-    board = live.top_board(spark, dirs["hashtag"], k)
+    final = live.read_counts(spark, dirs["hashtag"], "hashtag")
+    closed = final.agg(F.unix_micros(F.max("window_end"))).first()[0]
+    posts = read_ingested_posts(spark, ingest_table(work_dir))
+    recent = posts if closed is None else posts.filter(F.col("arrived_at") >= F.timestamp_micros(F.lit(closed)))
+    current = final.unionByName(hashtag_counts(recent, 3600, time_col="arrived_at"))
     board_dir = os.path.join(work_dir, "hashtag_board")
-    board.write.mode("overwrite").parquet(board_dir)
+    top_k_per_window(current, "hashtag", k).write.mode("overwrite").parquet(board_dir)
     return spark.read.parquet(board_dir)
