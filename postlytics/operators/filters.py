@@ -27,17 +27,18 @@ def term_tokens(terms: DataFrame) -> DataFrame:
 
 
 def term_matches(posts: DataFrame, terms: DataFrame, keep=("line_id", "id")) -> DataFrame:
-    """(keep..., term_id) for every post line and tracked term it matches.
+    """(keep..., term_id) for every post line and tracked term it matches, in batch jobs and streams.
 
-    Post tokens meet term tokens in an equi-join on the token (Spark
-    broadcasts the term side if it is small); a term matches a
-    line when all of its distinct tokens were found.
+    A term is looked up by its longest token, in an equi-join that Spark
+    broadcasts if the terms are few; its other tokens are then sought in
+    the same row.  So a line meets a term at most once, and nothing needs
+    to be counted.
     """
-    keep = list(keep)
-    post_tokens = posts.select(*keep, F.explode(F.array_distinct(tokens_of(F.col("text")))).alias("token"))
-    hits = post_tokens.join(term_tokens(terms), "token")
-    per_term = hits.groupBy(*keep, "term_id", "n_tokens").agg(F.count(F.lit(1)).alias("found"))
-    return per_term.filter(F.col("found") == F.col("n_tokens")).select(*keep, "term_id")
+    needed = terms.select("term_id", F.array_distinct(tokens_of(F.col("term"))).alias("_needed")).filter(F.size("_needed") > 0)
+    longest = F.array_max(F.transform("_needed", lambda token: F.struct(F.length(token).alias("n"), token.alias("token"))))
+    found = posts.select(*keep, F.array_distinct(tokens_of(F.col("text"))).alias("_tokens")) \
+        .select("*", F.explode("_tokens").alias("_token")).join(needed.withColumn("_token", longest["token"]), "_token")
+    return found.filter(F.forall("_needed", lambda token: F.array_contains("_tokens", token))).select(*keep, "term_id")
 
 
 def filter_track(posts: DataFrame, terms: DataFrame) -> DataFrame:

@@ -123,8 +123,8 @@ def parse_lines(lines: DataFrame, extras: bool = False) -> DataFrame:
     """Parse feed lines into one wide row per line.
 
     Output: the line's own columns, ``reason`` (NULL for a valid post),
-    the post columns, and with ``extras`` the raw geometry, place and
-    notice fields that the filter, place and deletion jobs need.
+    the post columns, and with ``extras`` the raw geometry, place, notice
+    and reply fields that the filter, place, deletion and thread jobs need.
 
     The JSON is parsed and checked inside one-element ``explode``s so that filters
     on the derived columns cannot be pushed below it and re-parse the
@@ -196,6 +196,7 @@ def parse_lines(lines: DataFrame, extras: bool = False) -> DataFrame:
             "is_limit": J.present(v, "$.limit"),
             "delete_id": J.integer_value(v, "$.delete.status.id"),
             "delete_ts_ms": J.as_string(v, "$.delete.timestamp_ms"),
+            "reply_to_id": J.integer_value(v, "$.in_reply_to_status_id"),
         })
     keep = [c for c in lines.columns]
     return parsed.select(*keep, *[c.alias(n) for n, c in cols.items()])

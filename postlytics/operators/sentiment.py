@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlytics.functions.text import hashtag_set, tokens_of
@@ -46,3 +46,23 @@ def hashtag_sentiment(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
         F.count(F.when(F.col("sentiment") == "positive", 1)).alias("positive"),
         F.count(F.when(F.col("sentiment") == "negative", 1)).alias("negative"),
         F.count(F.when(F.col("sentiment") == "neutral", 1)).alias("neutral"))
+
+
+def annotator_agreement(labels: DataFrame) -> DataFrame:
+    """Per annotator: judgements, pairs with judgements of the same post by others, and how many of those agree.
+
+    Pairs are counted from group sizes and never made: a judgement meets
+    all judgements of its post except those by its own annotator.  Labels
+    other than positive, negative and neutral are left out.
+    """
+    label = F.lower(F.trim("label"))
+    sizes = labels.select("post_id", "annotator_id", label.alias("label")).filter(label.isin("positive", "negative", "neutral")) \
+        .groupBy("post_id", "annotator_id", "label").agg(F.count(F.lit(1)).alias("own"))
+
+    def total(*keys: str) -> F.Column:
+        return F.sum("own").over(Window.partitionBy("post_id", *keys))
+
+    met = sizes.select("annotator_id", "own", (F.col("own") * (total() - total("annotator_id"))).alias("pairs"),
+                       (F.col("own") * (total("label") - F.col("own"))).alias("agreed"))
+    return met.groupBy("annotator_id").agg(F.sum("own").alias("judgements"), F.sum("pairs").alias("pairs"), F.sum("agreed").alias("agreed")) \
+        .withColumn("agreement", F.when(F.col("pairs") > 0, F.col("agreed") / F.col("pairs")))

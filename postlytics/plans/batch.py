@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlytics.operators import (approx, counts, feed, filters, graph, history, rankings,
-                                  sentiment, users)
+                                  replies, retractions, sentiment, users)
 from postlytics.operators.parse import parse_lines, posts_of, rejects_of
-from postlytics.session import stored
+from postlytics.schema import POST_COLUMNS
+from postlytics.session import scratch_path, stored
 from postlytics.sinks import documents as docs
-from postlytics.sources.tables import (read_feed_lines, read_lexicon, read_stored_posts,
-                                       read_tracked_terms)
+from postlytics.sources.tables import (read_feed_lines, read_lexicon, read_sentiment_labels,
+                                       read_stored_posts, read_tracked_terms)
 
 
 # Session settings naming an ingest table (written by ``plans.pipeline``) that
@@ -178,6 +179,31 @@ def apply_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.apply_deletions(*_notices_and_posts(spark, data_dir), read_stored_posts(spark, data_dir))
 
 
+def retract_deleted_posts(spark: SparkSession, data_dir: str, tables_dir: str | None = None, seconds: int = 60) -> DataFrame:
+    """Count rows that deleted posts still counted in, before and after their correction.
+
+    ``tables_dir`` holds published count tables; without it they are
+    published first, in a folder of this run.  Index actions go beside them.
+    """
+    lines = stored(parsed(spark, data_dir).select("reason", "delete_id", *POST_COLUMNS), "lines-with-notices")
+    deleted = lines.filter("delete_id is not null").select(F.col("delete_id").alias("id")).distinct()
+    if tables_dir is None:
+        tables_dir = scratch_path(spark, "published-counts")
+        retractions.publish_counts(posts_of(lines), tables_dir, seconds)
+    return retractions.retract_posts(spark, posts_of(lines), deleted, tables_dir, f"{tables_dir}/retracted_bulk", seconds)
+
+
+def reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per root post: distinct replies and repliers at any depth, and how deep the thread goes."""
+    both = [posts_of(parse_lines(read_feed_lines(spark, data_dir, name), extras=True), "reply_to_id") for name in ("feed_lines", "reply_lines")]
+    return replies.reply_threads(both[0].unionByName(both[1]))
+
+
+def annotator_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per annotator of sentiment labels: how often others who judged the same post agree."""
+    return sentiment.annotator_agreement(read_sentiment_labels(spark, data_dir))
+
+
 def late_arrivals(spark: SparkSession, data_dir: str, seconds: int = 60, delay_seconds: int = 0) -> DataFrame:
     """Lines whose event-time window had closed under the watermark when they arrived."""
     narrow = stored(posts(spark, data_dir).select("line_id", "id", "created_at", "arrived_at"), "arrivals")

@@ -113,6 +113,12 @@ def write_bulk(docs: DataFrame, path: str) -> None:
     bulk_lines(docs).write.mode("overwrite").text(path)
 
 
+def write_removals(docs: DataFrame, path: str) -> None:
+    """Write bulk files that delete the documents from their index, replacing earlier output."""
+    target = F.struct(F.col("index").alias("_index"), F.lit(DOC_TYPE).alias("_type"), F.col("doc_id").alias("_id"))
+    docs.select(F.to_json(F.struct(target.alias("delete"))).alias("value")).write.mode("overwrite").text(path)
+
+
 def write_documents(docs: DataFrame, path: str) -> None:
     """Write newline-delimited JSON documents, replacing earlier output."""
     docs.select("document").write.mode("overwrite").text(path)

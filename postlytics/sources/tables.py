@@ -23,10 +23,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw feed: line_id, arrived_at, landing_file, line."""
-    df = read_table(spark, data_dir, "feed_lines")
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in FEED_LINES.fields])
+def read_feed_lines(spark: SparkSession, data_dir: str, name: str = "feed_lines") -> DataFrame:
+    """A raw feed by its declared schema: line_id, arrived_at, landing_file, line."""
+    return spark.read.schema(FEED_LINES).parquet(table_path(data_dir, name))
 
 
 def read_stored_posts(spark: SparkSession, data_dir: str) -> DataFrame:

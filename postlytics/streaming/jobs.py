@@ -21,6 +21,7 @@ from postlytics.operators.rankings import top_k_per_window
 from postlytics.session import ensure_folder
 from postlytics.sinks import documents as docs
 from postlytics.streaming import counts as live
+from postlytics.streaming.alerts import AlertRule, read_alerts, start_alerts
 from postlytics.streaming.dedup import read_dedup, start_dedup
 from postlytics.streaming.feed import (feed_stream, posts_stream, read_ingested_posts, read_quarantine,
                                        start_ingest)
@@ -147,6 +148,25 @@ def post_analytics_stream(spark: SparkSession, landing_dir: str, work_dir: str,
     return live.long_form(spark, run_live_counts(spark, work_dir, finish=finish, **options))
 
 
+def term_alerts(spark: SparkSession, landing_dir: str, work_dir: str, terms: DataFrame, files_per_trigger: int = 1,
+                rule: AlertRule = AlertRule(), finish: bool = False) -> DataFrame:
+    """Ingest, then raise alerts for the terms that took off in windows closed since; returns all alerts.
+
+    To watch the feed without end, start :func:`start_post_analytics` and
+    :func:`postlytics.streaming.alerts.start_alerts` with
+    ``available_now=False``, and hand all queries to :func:`run_until_stopped`.
+    """
+    run_ingest(spark, landing_dir, work_dir, files_per_trigger)
+    prefer_rocksdb(spark)
+    alerts_dir = os.path.join(work_dir, "term_alerts")
+    _run(start_alerts(spark, terms, ingest_table(work_dir), alerts_dir, rule))
+    newest = read_ingested_posts(spark, ingest_table(work_dir)).agg(F.unix_micros(F.max("arrived_at"))).first()[0] if finish else None
+    if newest is not None:
+        live.tick(spark, os.path.join(alerts_dir, "clock"), newest + 1_000_000 * rule.seconds)
+        _run(start_alerts(spark, terms, ingest_table(work_dir), alerts_dir, rule))
+    return read_alerts(spark, alerts_dir)
+
+
 def start_post_analytics(spark: SparkSession, landing_dir: str, work_dir: str,
                          files_per_trigger: int = 100, **options) -> list:
     """Start the whole job and leave it running: lines are counted as their files land.

@@ -3,18 +3,21 @@
 import datetime as dt
 import glob
 import os
+import re
 import shutil
 import threading
 import time
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from postlytics.functions.geo import shortest_float_text
 from postlytics.operators import counts
 from postlytics.plans import batch
-from postlytics.sources.tables import read_feed_lines
+from postlytics.sources.tables import read_feed_lines, read_tracked_terms
 from postlytics.streaming import counts as live
 from postlytics.streaming import jobs
+from postlytics.streaming.alerts import AlertRule
 from postlytics.streaming.incremental import read_table, update_word_counts
 
 
@@ -118,7 +121,6 @@ def test_incremental_runs_equal_full_count(spark, small_dir, tmp_path):
 def test_filtered_stream_counts_equal_filtered_batch(spark, small_dir, tmp_path):
     from postlytics.operators import filters
     from postlytics.operators.parse import parse_lines, posts_of
-    from postlytics.sources.tables import read_tracked_terms
     landing, release = _landing(spark, small_dir, tmp_path)
     release()
     work = str(tmp_path / "work")
@@ -182,3 +184,26 @@ def test_stream_quarantine_equals_batch(spark, small_dir, tmp_path):
     release()
     jobs.run_ingest(spark, landing, work, 1)
     assert _same(jobs.stream_quarantine(spark, work), batch.quarantine_bad_lines(spark, small_dir))
+
+
+def test_term_alerts_are_raised_once(spark, small_dir, tmp_path):
+    landing, release = _landing(spark, small_dir, tmp_path)
+    work, terms, rule = str(tmp_path / "work"), read_tracked_terms(spark, small_dir), AlertRule(1800, 3, 2, 1.5)
+    release(4)
+    early = jobs.term_alerts(spark, landing, work, terms, rule=rule).collect()
+    release()
+    found = jobs.term_alerts(spark, landing, work, terms, rule=rule, finish=True).collect()
+
+    def window(t):
+        return int(t.replace(tzinfo=dt.timezone.utc).timestamp()) // 1800
+
+    texts, needed = batch.posts(spark, small_dir).select("arrived_at", "text").collect(), {}
+    for r in terms.collect():
+        needed[r.term_id] = set(re.findall(r"\w+", r.term.lower()))
+    counted = Counter((i, window(r.arrived_at)) for r in texts for i, term in needed.items()
+                      if term and term <= set(re.findall(r"\w+", r.text.lower())))
+    first = window(read_feed_lines(spark, small_dir).agg(F.min("arrived_at")).first()[0])
+    expected = {(i, w, n, base) for (i, w), n in counted.items()
+                for base in [sum(counted[i, w - k] for k in (1, 2, 3)) / 3] if n >= 2 and n >= 1.5 * base and w >= first + 3}
+    assert expected and {(r.term_id, window(r.window_start), r["count"], r.baseline) for r in found} == expected
+    assert len(found) == len(expected) and set(early) <= set(found)
