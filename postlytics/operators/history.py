@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlytics.functions.windows import utc_timestamp
 from postlytics.operators.counts import word_counts
+from postlytics.schema import STORED_POSTS
 
 DEFAULT_AS_OF = dt.datetime(2026, 5, 4, 6, 15, 0)
 DEFAULT_LOOK_BACK_SECONDS = 30 * 60
@@ -53,3 +55,22 @@ def backfill_word_counts(posts: DataFrame, stored: DataFrame, as_of: dt.datetime
     """Word counts over the backfilled posts, each post id counted once."""
     chosen = history_backfill(posts, stored, as_of, look_back_seconds, with_text=True)
     return word_counts(chosen, seconds)
+
+
+def merged_history(stored: DataFrame, posts: DataFrame, deleted: DataFrame) -> DataFrame:
+    """The stored history with the feed's posts folded in: one row per id, without ids in ``deleted``.
+
+    A post that the feed carries is taken from its first delivery.  Other
+    ids keep, column by column, the smallest value that is not null on
+    their stored rows.  Likes are the most ever seen, on the post or inside
+    a repost of it.  Merging the same feed again changes nothing.
+    """
+    columns = [field.name for field in STORED_POSTS.fields]
+    first = posts.groupBy("id").agg(F.min(F.struct("line_id", *[c for c in columns if c != "id"])).alias("post")) \
+        .select("id", *[F.col("post")[c].alias(c) for c in columns if c != "id"])
+    older = stored.groupBy("id").agg(*[F.min(c).alias(c) for c in columns if c != "id"])
+    likes = [rows.select(F.col(of).alias("id"), F.col(n).alias("likes")) for rows in (stored, posts)
+             for of, n in (("id", "favorite_count"), ("retweeted_id", "retweeted_favorite_count"))]
+    most = reduce(DataFrame.unionByName, likes).dropna().groupBy("id").agg(F.max("likes").alias("likes"))
+    merged = first.unionByName(older.join(first, "id", "left_anti")).join(deleted, "id", "left_anti").join(most, "id", "left")
+    return merged.withColumn("favorite_count", F.coalesce("likes", "favorite_count")).select(*columns)

@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlytics.operators import (approx, counts, feed, filters, graph, history, rankings,
+from postlytics.operators import (approx, counts, feed, filters, graph, history, profile, rankings,
                                   replies, retractions, sentiment, users)
 from postlytics.operators.parse import parse_lines, posts_of, rejects_of
-from postlytics.schema import POST_COLUMNS
+from postlytics.schema import POST_COLUMNS, STORED_POSTS
 from postlytics.session import scratch_path, stored
 from postlytics.sinks import documents as docs
+from postlytics.sinks.tables import latest_version, write_version
 from postlytics.sources.tables import (read_feed_lines, read_lexicon, read_sentiment_labels,
                                        read_stored_posts, read_tracked_terms)
 
@@ -193,6 +194,28 @@ def retract_deleted_posts(spark: SparkSession, data_dir: str, tables_dir: str |
     return retractions.retract_posts(spark, posts_of(lines), deleted, tables_dir, f"{tables_dir}/retracted_bulk", seconds)
 
 
+def load_history(spark: SparkSession, data_dir: str, history_dir: str | None = None) -> DataFrame:
+    """The stored history with the feed folded in: one clean row per post that is not deleted.
+
+    ``history_dir`` holds the versions of the history table.  The newest
+    one is merged, or ``stored_posts`` if there is none yet, and the result
+    becomes the next version.  Without it the result goes to a folder of
+    this run.
+    """
+    lines = stored(parsed(spark, data_dir).select("reason", "delete_id", *POST_COLUMNS), "lines-with-notices")
+    deleted = lines.filter("delete_id is not null").select(F.col("delete_id").alias("id")).distinct()
+    history_dir = history_dir or scratch_path(spark, "history")
+    current = latest_version(spark, history_dir)
+    older = spark.read.schema(STORED_POSTS).parquet(current) if current else read_stored_posts(spark, data_dir)
+    path = write_version(history.merged_history(older, posts_of(lines), deleted), history_dir)
+    return spark.read.schema(STORED_POSTS).parquet(path)
+
+
+def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field path of the raw JSON with its types, how often it occurs, and when it was first and last seen."""
+    return profile.field_profile(read_feed_lines(spark, data_dir))
+
+
 def reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per root post: distinct replies and repliers at any depth, and how deep the thread goes."""
     both = [posts_of(parse_lines(read_feed_lines(spark, data_dir, name), extras=True), "reply_to_id") for name in ("feed_lines", "reply_lines")]
