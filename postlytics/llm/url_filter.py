@@ -94,21 +94,20 @@ def learn_urls(labelled: DataFrame) -> LogisticRegressionModel | None:
     return LogisticRegression(featuresCol="terms", labelCol="label", regParam=0.01, maxIter=50).fit(rows)
 
 
-def judge_urls(urls: DataFrame, rules: Sequence[tuple[str, str]], labelled: DataFrame | None = None,
+def judge_urls(urls: DataFrame, rules: Sequence[tuple[str, str]], labelled: DataFrame,
                id_column: str = "page_id", url_column: str = "url") -> DataFrame:
     """(id column, host, path, rule, verdict, block_probability) for every row of ``urls``.
 
     The rule's verdict holds where one fits; elsewhere the model blocks at
     a probability of one half.  ``labelled`` (url, verdict) trains the
-    model; by default it learns to carry the rules over to other hosts,
-    from the URLs that they cover.  If there is nothing to learn from, the
-    verdict is allow and the probability null.  Null and malformed URLs
+    model.  If it doesn't hold both verdicts, there is nothing to learn:
+    the verdict is allow and the probability null.  Null and malformed URLs
     have an empty host and path and are judged as such.
     """
     parts = urls.select(F.col(id_column), host_of(F.col(url_column)).alias("host"), path_of(F.col(url_column)).alias("path"))
     rule, verdict = rule_for(F.col("host"), F.col("path"), rules)
     ruled = parts.withColumns({"rule": rule, "verdict": verdict})
-    known = ruled if labelled is None else labelled.select(
+    known = labelled.select(
         host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "verdict")
     model = learn_urls(known)
     if model is None:

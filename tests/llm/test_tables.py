@@ -3,6 +3,8 @@
 import os
 import random
 import re
+import subprocess
+import sys
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -154,6 +156,15 @@ def test_exact_copies(spark):
     assert exact_dedup.mark_copies(docs.limit(0)).count() == 0
 
 
+def test_copies_are_marked_beside_columns_of_any_name(spark):
+    rows = [(1, "same", "mine", 5, "a"), (2, "same", "yours", 6, "b"), (3, None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, copies_digest string, copies_keep long, Copies__salt string")
+    marked = exact_dedup.mark_copies(docs).collect()
+    assert sorted(tuple(r)[:5] for r in marked) == rows
+    assert {r.doc_id: (r.copies.keep_id, r.copies.kept) for r in marked} == {1: (2, False), 2: (2, True), 3: (3, True)}
+    assert sorted(map(tuple, queries.keep_distinct(docs).collect())) == rows[1:]
+
+
 def test_exact_copies_stay_in_the_jvm(spark):
     plan = exact_dedup.mark_copies(spark.createDataFrame([(1, "a")], "doc_id long, text string"))
     assert not re.search("Python|Arrow|Pandas", plan._jdf.queryExecution().executedPlan().toString())
@@ -251,10 +262,29 @@ def test_url_parts_and_rules(spark):
              ("http://h.com/de/ä?q=://z.org/", "h.com", "/de/ä", "com/de/"), ("no scheme.org/", "", "", None),
              (None, "", "", None), ("", "", "", None), ("a://b\nc.net/d\ne", "b\nc.net", "/d\ne", None)]
     pages = spark.createDataFrame([(i, c[0], "x") for i, c in enumerate(cases)], "page_id long, url string, host string")
-    rows = sorted(url_filter.judge_urls(pages, rules).collect())
+    labelled = url_filter.labelled_urls(spark)
+    rows = sorted(url_filter.judge_urls(pages, rules, labelled).collect())
     assert [(r.host, r.path, r.rule) for r in rows] == [c[1:] for c in cases]
     assert all(r.verdict == dict(rules).get(r.rule, r.verdict) and r.verdict in ("allow", "block") for r in rows)
-    assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
+    assert url_filter.judge_urls(pages.limit(0), rules, labelled).count() == 0
+    unlearnt = url_filter.judge_urls(pages, rules, labelled.filter("verdict = 'block'"))
+    assert {(r.verdict, r.block_probability) for r in unlearnt.collect() if r.rule is None} == {("allow", None)}
+
+
+def test_url_model_needs_no_checkpoint_folder(tmp_path):
+    """In a process of its own and without default settings, since the tests' session has such a folder."""
+    script = """
+from postlytics.llm import url_filter
+from postlytics.session import build_session
+spark = build_session("local[2]", 2)
+assert spark.sparkContext.getCheckpointDir() is None
+pages = spark.createDataFrame([(1, "http://a.net/b")], "page_id long, url string")
+print("judged", url_filter.judge_urls(pages, [], url_filter.labelled_urls(spark)).count())
+"""
+    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    done = subprocess.run([sys.executable, "-c", script], cwd=root, capture_output=True, text=True,
+                          env=os.environ | {"SPARK_CONF_DIR": str(tmp_path)})
+    assert "judged 1" in done.stdout, done.stderr[-2000:]
 
 
 def test_url_model_learns_from_labels(spark):
