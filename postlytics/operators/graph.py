@@ -11,6 +11,8 @@ aggregation before every shuffle and AQE's skew-join splitting.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -116,44 +118,35 @@ def retweet_components(edges: DataFrame) -> DataFrame:
     return comp.join(sizes, "component").select(F.col("node").alias("user_id"), "component", "size")
 
 
-def label_propagation(edges: DataFrame, max_iter: int = 20) -> DataFrame:
+def label_propagation(edges: DataFrame) -> DataFrame:
     """Weighted label propagation communities over the undirected graph.
 
-    A node adopts the label with the largest total edge weight among its
+    A node prefers the label with the largest total edge weight among its
     neighbours and itself (its own label weighs 1), the smallest label
-    winning ties.  Updating every node at once oscillates on star-shaped
-    graphs (a viral author and its reposters), so rounds alternate
-    between two halves of the nodes chosen by a hash; the loop stops
-    after two rounds without a change.  Labels need not settle on every
-    graph, so ``max_iter`` rounds are the most, by definition of the result.
-    Returns (node, community).
+    winning ties.  If all nodes changed at once, neighbours could swap
+    labels for ever, so a hash of node and round lets about half of them
+    change in each round, another half every time.  The loop ends when
+    every node has the label it prefers.  Returns (node, community).
     """
     und = edges.select(F.col("reposter").alias("u"), F.col("author").alias("v"),
                        F.col("weight").cast("double").alias("w")).filter(F.col("u") != F.col("v"))
     und = _cut(und.union(und.select(F.col("v").alias("u"), F.col("u").alias("v"), "w"))
                .groupBy("u", "v").agg(F.sum("w").alias("w")))
     labels = _cut(graph_nodes(edges, "reposter", "author").select("node", F.col("node").alias("label")))
-    quiet = 0
-    for i in range(max_iter):
+    for turn in count():
         votes = und.join(labels.select(F.col("node").alias("v"), "label"), "v") \
             .select(F.col("u").alias("node"), "label", "w")
         own = labels.select("node", "label", F.lit(1.0).alias("w"))
         tally = votes.unionByName(own).groupBy("node", "label").agg(F.sum("w").alias("w"))
-        best = tally.groupBy("node").agg(
-            F.max(F.struct("w", (-F.col("label")).alias("neg"))).alias("b"))
-        turn = F.pmod(F.xxhash64("node"), F.lit(2)) == (i % 2)
-        new = _cut(best.select("node", (-F.col("b.neg")).alias("cand"))
-                   .join(labels.select("node", F.col("label").alias("old")), "node")
-                   .select("node", "old", F.when(turn, F.col("cand")).otherwise(F.col("old")).alias("label")))
-        changed = new.filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = new.select("node", "label")
-        quiet = quiet + 1 if changed == 0 else 0
-        if quiet >= 2:
-            break
-    return labels.select("node", F.col("label").alias("community"))
+        best = tally.groupBy("node").agg(F.max_by("label", F.struct("w", -F.col("label"))).alias("best"))
+        wanted = _cut(best.join(labels, "node"))
+        if wanted.filter("best != label").isEmpty():
+            return labels.select("node", F.col("label").alias("community"))
+        may_change = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(2)) == 0
+        labels = wanted.select("node", F.when(may_change, F.col("best")).otherwise(F.col("label")).alias("label"))
 
 
-def retweet_communities(edges: DataFrame, max_iter: int = 20) -> DataFrame:
-    comm = label_propagation(edges, max_iter)
+def retweet_communities(edges: DataFrame) -> DataFrame:
+    comm = label_propagation(edges)
     sizes = comm.groupBy("community").agg(F.count(F.lit(1)).alias("community_size"))
     return comm.join(sizes, "community").select(F.col("node").alias("user_id"), "community", "community_size")

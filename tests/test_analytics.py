@@ -61,6 +61,19 @@ def test_communities_cover_every_user(spark):
     assert got[1] == got[2] == got[3]
 
 
+def test_communities_settle(spark):
+    """Every user ends with the label that its neighbours favour, on a long chain with a hub and pairs."""
+    rows = [(i, i + 1, 1 + i % 3) for i in range(1, 80)] + [(i, 40, 2) for i in range(100, 140)] + [(200, 201, 9), (201, 200, 1)]
+    got = {r.node: r.community for r in graph.label_propagation(_edges(spark, rows)).collect()}
+    favour = defaultdict(lambda: defaultdict(float))
+    for a, b, weight in rows:
+        favour[a][got[b]] += weight
+        favour[b][got[a]] += weight
+    for user, votes in favour.items():
+        votes[got[user]] += 1
+        assert got[user] == min(votes, key=lambda label: (-votes[label], label))
+
+
 def test_sessions_match_brute_force(spark):
     t0 = dt.datetime(2026, 5, 4, 6, 0)
     mins = [0, 10, 39, 70, 70, 100, 200, 229, 259]
