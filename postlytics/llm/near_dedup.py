@@ -12,6 +12,8 @@
    texts quote is not part of.  So no link is lost, and texts that share
    no more than such a passage never meet.
 4. Every link is confirmed on the full shingle sets.
+5. Links become groups by union-find inside every task; the trees of all
+   tasks are then merged across the cluster.
 """
 
 from __future__ import annotations
@@ -187,6 +189,44 @@ def _sharing_rare(sets: DataFrame) -> DataFrame:
         .select(F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct()
 
 
+def _trees(links: DataFrame) -> DataFrame:
+    """Links (a, b) that join the same ids as ``links`` do, fewer of them: every id of a task and its smallest one.
+
+    A task starts afresh after ``CHUNK`` ids, so its memory doesn't grow with the links.
+    """
+    kind = links.schema["a"].dataType
+
+    def unite(batches):
+        parent: dict = {}
+
+        def root(node):
+            while parent[node] != node:
+                parent[node] = node = parent[parent[node]]
+            return node
+
+        def trees():
+            below = [node for node in parent if parent[node] != node]
+            return pa.RecordBatch.from_arrays([pa.array(below, arrow), pa.array(map(root, below), arrow)], names=["a", "b"])
+
+        for batch in batches:
+            arrow = batch.column(0).type
+            for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                a, b = root(parent.setdefault(a, a)), root(parent.setdefault(b, b))
+                parent[max(a, b)] = min(a, b)
+            if len(parent) > CHUNK:
+                yield trees()
+                parent.clear()
+        if parent:
+            yield trees()
+
+    return links.select("a", "b").mapInArrow(unite, f"a {kind.simpleString()}, b {kind.simpleString()}")
+
+
+def linked_groups(links: DataFrame) -> DataFrame:
+    """(node, component): every id of ``links`` (a, b) with the smallest id that links lead to."""
+    return connected_components(_trees(links), "a", "b")
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id column, n_shingles, component_id, kept) for every row of ``docs``.
 
@@ -235,7 +275,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     sets = stored(_shingles(texts.join(mates.select("id").hint("merge"), "id", "left_semi")), "full")
     edges = stored(_confirmed(best, sets), "links")
-    component = stored(connected_components(edges, "a", "b"), "components")
+    component = stored(linked_groups(edges), "components")
 
     def across(pairs: DataFrame, component: DataFrame) -> DataFrame:
         """Pairs whose ends are still in different groups."""
@@ -245,7 +285,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     more = stored(_confirmed(across(first, component).join(best, ["a", "b"], "left_anti"), sets), "links")
     edges = edges.union(more)
-    component = stored(connected_components(edges, "a", "b"), "components")
+    component = stored(linked_groups(edges), "components")
 
     # Buckets that still hold several groups, besides the leader that all have been compared with.
     grouped = led.join(component.select(F.col("node").alias("id"), "component"), "id", "left") \
@@ -255,7 +295,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     rest = stored(grouped.join(mixed, "bucket").select("id", "component").distinct(), "rest")
     last = stored(_sharing_rare(sets.join(rest, "id")), "candidates")
     edges = edges.union(stored(_confirmed(last, sets), "links"))
-    component = connected_components(edges, "a", "b")
+    component = linked_groups(edges)
 
     # Back to all rows; a hot set's row is repeated for each salt that its copies are dealt into.
     moved = groups.join(component.select(F.col("node").alias("set_id"), "component"), "set_id", "left") \

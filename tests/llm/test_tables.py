@@ -229,6 +229,20 @@ def test_texts_that_quote_one_passage_meet_only_if_alike(spark):
     assert alike <= found and len(found) == len(pairs) <= 1.5 * len(alike)
 
 
+@pytest.mark.parametrize("chunk", [3, 200_000])
+def test_links_become_groups(spark, monkeypatch, chunk):
+    """A long chain, a star, a circle and repeated links over several tasks, also where tasks start afresh."""
+    monkeypatch.setattr(near_dedup, "CHUNK", chunk)
+    links = [(i + 1, i) for i in range(60)] + [(100, i) for i in range(101, 140)] + [(200, 201), (202, 201), (200, 202)] * 2
+    table = spark.createDataFrame(links, "a long, b long").repartition(5)
+    expected = {i: 0 for i in range(61)} | {i: 100 for i in range(100, 140)} | {i: 200 for i in (200, 201, 202)}
+    assert {r.node: r.component for r in near_dedup.linked_groups(table).collect()} == expected
+    words = table.selectExpr("concat('t', a + 1000) a", "concat('t', b + 1000) b")
+    assert {r.node: r.component for r in near_dedup.linked_groups(words).collect()} == {
+        f"t{a + 1000}": f"t{b + 1000}" for a, b in expected.items()}
+    assert near_dedup.linked_groups(table.limit(0)).count() == 0
+
+
 def test_near_copies_of_odd_tables(spark):
     rows = [(1, "a b c d e f"), (1, "g h i j k l"), (2, "a b c d e f"), (None, "a b c d e f"), (None, "z"), (None, None)]
     found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
