@@ -8,64 +8,38 @@ same group, and the one with the smallest line_id is emitted.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-FIRST_DELIVERY = T.StructType([
-    T.StructField("id", T.LongType()),
-    T.StructField("line_id", T.LongType()),
-    T.StructField("arrived_at", T.TimestampType()),
-    T.StructField("created_at", T.TimestampType()),
-    T.StructField("user_id", T.LongType()),
-    T.StructField("is_retweet", T.BooleanType()),
-])
-SEEN = T.StructType([T.StructField("first_line_id", T.LongType())])
-
 
-def _first_delivery_fn():
-    """The per-id state function (built here so that it ships by value to workers)."""
-    cols = [f.name for f in FIRST_DELIVERY.fields]
+from postlytics.session import ensure_folder
+from postlytics.streaming.counts import write_batch
 
-    def first_delivery(key, batches, state):
-        import pandas as pd
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        best = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            row = pdf.loc[[pdf["line_id"].idxmin()]]
-            if best is None or int(row["line_id"].iloc[0]) < int(best["line_id"].iloc[0]):
-                best = row
-        if best is None:
-            return
-        state.update((int(best["line_id"].iloc[0]),))
-        yield pd.DataFrame(best[cols])
-
-    return first_delivery
+FIRST_DELIVERY = ("id long, line_id long, arrived_at timestamp, created_at timestamp, "
+                  "user_id long, is_retweet boolean")
+COLUMNS = [column.split()[0] for column in FIRST_DELIVERY.split(", ")]
 
 
 def first_deliveries(posts: DataFrame) -> DataFrame:
-    """Stream of first deliveries; redeliveries in later batches are swallowed."""
-    cols = [f.name for f in FIRST_DELIVERY.fields]
-    return posts.select(*cols).groupBy("id").applyInPandasWithState(
-        _first_delivery_fn(), FIRST_DELIVERY, SEEN, "append", GroupStateTimeout.NoTimeout)
+    """Stream of first deliveries, for update mode; redeliveries in later batches are swallowed.
+
+    ``current_timestamp`` is one fixed time per micro-batch, also when the
+    batch is replayed.  An updated id whose deliveries all carry the same
+    time is therefore new in this batch.
+    """
+    first = posts.withColumn("batch_time", F.current_timestamp()).groupBy("id").agg(
+        F.min("line_id").alias("line_id"), *[F.min_by(c, "line_id").alias(c) for c in COLUMNS[2:]],
+        F.min("batch_time").alias("first_batch"), F.max("batch_time").alias("last_batch"))
+    return first.filter(F.col("first_batch") == F.col("last_batch")).select(*COLUMNS)
 
 
 def start_dedup(posts: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True):
-    """Append first deliveries to a Parquet table (exactly once via the file sink)."""
-    writer = (first_deliveries(posts).writeStream.format("parquet")
-              .option("path", out_dir).option("checkpointLocation", checkpoint_dir)
-              .outputMode("append"))
+    """Append first deliveries to a Parquet table; a replayed batch replaces its own rows."""
+    writer = (first_deliveries(posts).writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint_dir)
+              .foreachBatch(lambda batch, batch_id: write_batch(batch, batch_id, out_dir)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def read_dedup(spark, out_dir: str) -> DataFrame:
-    return spark.read.parquet(out_dir).select(*[f.name for f in FIRST_DELIVERY.fields])
+    return spark.read.schema(FIRST_DELIVERY).parquet(ensure_folder(spark, out_dir)).select(*COLUMNS)

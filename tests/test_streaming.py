@@ -18,6 +18,8 @@ from postlytics.sources.tables import read_feed_lines, read_tracked_terms
 from postlytics.streaming import counts as live
 from postlytics.streaming import jobs
 from postlytics.streaming.alerts import AlertRule
+from postlytics.streaming.dedup import first_deliveries
+from postlytics.streaming.feed import posts_stream
 from postlytics.streaming.incremental import read_table, update_word_counts
 
 
@@ -109,6 +111,14 @@ def test_stream_dedup_equals_batch(spark, small_dir, tmp_path):
     assert _same(got, batch.dedup_posts(spark, small_dir).drop("deliveries"))
 
 
+def test_first_deliveries_need_no_python_per_id(spark, small_dir, tmp_path):
+    landing, release = _landing(spark, small_dir, tmp_path)
+    release()
+    jobs.run_ingest(spark, landing, str(tmp_path / "work"))
+    firsts = first_deliveries(posts_stream(spark, jobs.ingest_table(str(tmp_path / "work"))))
+    assert "Python" not in (plan := firsts._jdf.queryExecution().toString()) and "Pandas" not in plan
+
+
 def test_incremental_runs_equal_full_count(spark, small_dir, tmp_path):
     lines = read_feed_lines(spark, small_dir)
     table = str(tmp_path / "wc")
