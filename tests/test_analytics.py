@@ -35,6 +35,19 @@ def test_pagerank_matches_power_iteration(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-6
 
 
+def test_pagerank_broadcasts_nothing(spark, monkeypatch):
+    plans, cut = [], graph._cut
+
+    def watched(df):
+        done = cut(df)
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return done
+
+    monkeypatch.setattr(graph, "_cut", watched)
+    graph.pagerank(_edges(spark, [(1, 2, 1), (2, 3, 2), (3, 1, 1), (4, 1, 1)]), tol=0.2)
+    assert len(plans) > 3 and not [plan for plan in plans if "Broadcast" in plan]
+
+
 def test_components_match_union_find(spark):
     rows = [(1, 2, 1), (3, 2, 1), (10, 11, 1), (12, 12, 1), (20, 21, 1), (21, 22, 1), (22, 23, 1)]
     got = {r.user_id: (r.component, r.size) for r in graph.retweet_components(_edges(spark, rows)).collect()}
