@@ -6,7 +6,9 @@ that share a band bucket are candidates.  Instead of pairing all
 members of a bucket (quadratic for template spam, where one bucket may
 hold a third of all posts), every member is linked to the bucket's
 smallest id, the link is kept when the two signatures agree enough, and
-connected components over these star edges form the groups.
+connected components over these star edges form the groups.  Signatures
+are joined by shuffle: Spark takes their arrays for far smaller than they
+are and would broadcast them.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlytics.functions.text import tokens_of
-from postlytics.operators.graph import connected_components
+from postlytics.operators.graph import connected_components, shuffled
 from postlytics.session import materialize
 
 
@@ -50,16 +52,16 @@ def _text_groups(texts: DataFrame, bands: int, rows: int, threshold: float, shin
     banded = sig.select("id", F.posexplode(band_keys).alias("band", "bucket"))
     reps = banded.groupBy("band", "bucket").agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("n")) \
         .filter(F.col("n") >= 2)
-    links = banded.join(reps, ["band", "bucket"]).filter(F.col("id") != F.col("rep")) \
+    links = banded.join(shuffled(reps), ["band", "bucket"]).filter(F.col("id") != F.col("rep")) \
         .select("id", "rep").distinct()
     sig_a = sig.select(F.col("id"), F.col("sig").alias("sa"))
     sig_b = sig.select(F.col("id").alias("rep"), F.col("sig").alias("sb"))
     agree = F.size(F.filter(F.arrays_zip("sa", "sb"), lambda z: z["sa"] == z["sb"])) / F.lit(float(n))
-    scored = links.join(sig_a, "id").join(sig_b, "rep").select("id", "rep", agree.alias("similarity"))
+    scored = links.join(shuffled(sig_a), "id").join(shuffled(sig_b), "rep").select("id", "rep", agree.alias("similarity"))
     edges = materialize(scored.filter(F.col("similarity") >= threshold))
     comp = connected_components(edges.select(F.col("id").alias("src"), F.col("rep").alias("dst")))
     best = edges.groupBy("id").agg(F.max("similarity").alias("similarity"))
-    return comp.join(best, comp["node"] == best["id"], "left").select(
+    return comp.join(shuffled(best), comp["node"] == best["id"], "left").select(
         F.col("node").alias("tid"), "component", F.coalesce("similarity", F.lit(1.0)).alias("similarity"))
 
 
@@ -81,11 +83,11 @@ def near_duplicate_groups(docs: DataFrame, bands: int = 16, rows: int = 4, thres
     keyed = docs.select("id", "text", F.sha2(F.col("text"), 256).alias("tkey")).filter(F.col("text").isNotNull())
     texts = keyed.groupBy("tkey").agg(F.min("id").alias("tid"), F.first("text").alias("text"))
     linked = _text_groups(texts, bands, rows, threshold, shingle_size)
-    text_comp = texts.select("tkey", "tid").join(linked, "tid", "left").select(
+    text_comp = texts.select("tkey", "tid").join(shuffled(linked), "tid", "left").select(
         "tkey", F.coalesce("component", "tid").alias("component"),
         F.coalesce("similarity", F.lit(1.0)).alias("similarity"))
-    members = keyed.select("id", "tkey").join(text_comp, "tkey")
+    members = keyed.select("id", "tkey").join(shuffled(text_comp), "tkey")
     stats = members.groupBy("component").agg(F.min("id").alias("group_id"),
                                               F.countDistinct("id").alias("group_size"))
-    out = members.join(stats.filter(F.col("group_size") >= 2), "component")
+    out = members.join(shuffled(stats.filter(F.col("group_size") >= 2)), "component")
     return out.groupBy("id", "group_id", "group_size").agg(F.max("similarity").alias("similarity"))

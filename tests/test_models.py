@@ -23,6 +23,20 @@ def test_near_duplicates_group_copies_not_strangers(spark):
     assert 4 not in got
 
 
+def test_near_duplicates_broadcast_no_signatures(spark, monkeypatch):
+    plans, materialize = [], similar.materialize
+
+    def watched(df):
+        done = materialize(df)
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return done
+
+    monkeypatch.setattr(similar, "materialize", watched)
+    docs = spark.createDataFrame([(i, f"one two three four five six seven {i % 3}") for i in range(9)], "id long, text string")
+    similar.near_duplicate_groups(docs)
+    assert len(plans) == 2 and not [plan for plan in plans if "Broadcast" in plan]
+
+
 def test_location_clusters_cover_dense_cells(spark, data_root):
     posts = batch.posts(spark, os.path.join(data_root, "sf0.01"))
     out = clusters.location_clusters(posts, cell=0.5, min_posts=3).collect()
