@@ -1,3 +1,5 @@
+import re
+
 from pyspark.sql import functions as F
 
 from conftest import lines_df
@@ -87,3 +89,18 @@ def test_jobs_parse_the_feed_once(spark, small_dir):
     for job in (batch.index_write, batch.text_export, batch.late_arrivals):
         plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
         assert "parse_json" not in plan.lower() and "parsejson" not in plan.lower(), job.__name__
+
+
+def test_a_line_is_read_in_one_go(spark):
+    plan = ingest(lines_df(spark, ["{}"]))._jdf.queryExecution().optimizedPlan().toString()
+    lookups = re.findall(r"variant_get\(_v#\d+, (\$[^,]*),", plan)
+    assert "$" in lookups and len(lookups) == len(set(lookups))
+
+
+def test_reposts_and_places_of_any_json_type_count_as_present(spark):
+    # Made-up lines: the keys hold a null, a number or an object.
+    post = '{"created_at":"Mon May 04 06:28:16 +0000 2026","id":1,"text":"t","user":{"id":2},"retweeted_status":%s,"place":%s}'
+    lines = [post % (value, value) for value in ("null", "5", '{"id":"7"}')]
+    got = parse_lines(lines_df(spark, lines), extras=True).orderBy("line_id").collect()
+    assert [(r.reason, r.is_retweet, r.retweeted_id, r.has_place, r.place_id) for r in got] == [
+        (None, True, None, False, None), (None, True, None, True, None), (None, True, 7, True, "7")]
