@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from postlytics.session import ensure_folder
 from postlytics.streaming.counts import write_batch
+from postlytics.streaming.state import state_partitions
 
 FIRST_DELIVERY = ("id long, line_id long, arrived_at timestamp, created_at timestamp, "
                   "user_id long, is_retweet boolean")
@@ -38,7 +39,8 @@ def start_dedup(posts: DataFrame, out_dir: str, checkpoint_dir: str, available_n
               .option("checkpointLocation", checkpoint_dir)
               .foreachBatch(lambda batch, batch_id: write_batch(batch, batch_id, out_dir)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    with state_partitions(posts.sparkSession):
+        return writer.start()
 
 
 def read_dedup(spark, out_dir: str) -> DataFrame:

@@ -78,6 +78,19 @@ def test_live_counts_and_ingest_survive_restart(spark, small_dir, tmp_path):
         f"({r.key},{int(r.window_start.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)},{r['count']})" for r in later}
 
 
+def test_state_has_partitions_by_cores(spark, small_dir, tmp_path):
+    landing, release = _landing(spark, small_dir, tmp_path)
+    release()
+    chosen, work = spark.conf.get("spark.sql.shuffle.partitions"), str(tmp_path / "work")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        jobs.stream_counts(spark, landing, work, "type")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "64"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", chosen)
+    assert len(glob.glob(f"{work}/_checkpoints/live_type/state/0/[0-9]*")) == 2 * spark.sparkContext.defaultParallelism
+
+
 def test_job_counts_files_that_land_while_it_runs(spark, small_dir, tmp_path):
     landing, release = _landing(spark, small_dir, tmp_path)
     work, expected = str(tmp_path / "work"), counts.type_counts(batch.posts(spark, small_dir), 60, time_col="arrived_at").collect()
