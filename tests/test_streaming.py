@@ -91,6 +91,14 @@ def test_state_has_partitions_by_cores(spark, small_dir, tmp_path):
     assert len(glob.glob(f"{work}/_checkpoints/live_type/state/0/[0-9]*")) == 2 * spark.sparkContext.defaultParallelism
 
 
+def test_last_windows_close_right_after_the_last_posts(spark, small_dir, tmp_path):
+    landing, release = _landing(spark, small_dir, tmp_path)
+    release()
+    work, expected = str(tmp_path / "work"), counts.type_counts(batch.posts(spark, small_dir), 60, time_col="arrived_at")
+    assert _same(jobs.stream_counts(spark, landing, work, "type", finish=True), expected)
+    assert len(glob.glob(f"{work}/_checkpoints/live_type/commits/[0-9]*")) == 2
+
+
 def test_job_counts_files_that_land_while_it_runs(spark, small_dir, tmp_path):
     landing, release = _landing(spark, small_dir, tmp_path)
     work, expected = str(tmp_path / "work"), counts.type_counts(batch.posts(spark, small_dir), 60, time_col="arrived_at").collect()
