@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlytics.functions.text import tokens_of
+from postlytics.session import stored
 
 LABELS = ("positive", "negative", "neutral")
 
@@ -44,9 +45,19 @@ def held_out(col) -> F.Column:
     return F.pmod(col, F.lit(5)) == 0
 
 
+def labeled_posts(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """(id, label, tokens) of every labeled post, stored once, in a partition for each core.
+
+    In every step of the optimizer each partition sends a gradient as wide
+    as the model, however few posts it holds.
+    """
+    data = texts.join(labels, "id").select("id", "label", tokens_of(F.col("text")).alias("tokens"))
+    return stored(data, "labeled_posts").coalesce(texts.sparkSession.sparkContext.defaultParallelism)
+
+
 def train(texts: DataFrame, labels: DataFrame, num_features: int = 1 << 18, reg: float = 0.1):
     """Fit the pipeline on non-held-out labeled posts; returns (model, accuracy, n_held_out)."""
-    data = texts.join(labels, "id").withColumn("tokens", tokens_of(F.col("text")))
+    data = labeled_posts(texts, labels)
     training = data.filter(~held_out(F.col("id")))
     testing = data.filter(held_out(F.col("id")))
     indexer = StringIndexer(inputCol="label", outputCol="y", handleInvalid="skip")

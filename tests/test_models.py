@@ -59,6 +59,16 @@ def test_sentiment_model_beats_chance_on_held_out(spark, data_root, tmp_path):
     assert {r.predicted for r in preds.select("predicted").distinct().collect()} <= set(model.LABELS)
 
 
+def test_labeled_posts_have_few_partitions(spark):
+    # Made-up posts, of which every second one is labeled.
+    texts = spark.range(200).selectExpr("id", "concat('Post no ', id) AS text").repartition(40)
+    labels = spark.range(0, 200, 2).selectExpr("id", "'neutral' AS label").repartition(40)
+    data = model.labeled_posts(texts, labels)
+    assert data.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert {(r.id, r.label, *r.tokens) for r in data.collect()} == {(i, "neutral", "post", "no", str(i)) for i in range(0, 200, 2)}
+    assert data.count() == 100
+
+
 def test_sentiment_job_saves_model(spark, data_root, tmp_path):
     out = ml.sentiment_model(spark, os.path.join(data_root, "sf0.001"), model_dir=str(tmp_path / "m"))
     assert out.columns == ["id", "predicted"]
