@@ -238,3 +238,11 @@ def test_term_alerts_are_raised_once(spark, small_dir, tmp_path):
                 for base in [sum(counted[i, w - k] for k in (1, 2, 3)) / 3] if n >= 2 and n >= 1.5 * base and w >= first + 3}
     assert expected and {(r.term_id, window(r.window_start), r["count"], r.baseline) for r in found} == expected
     assert len(found) == len(expected) and set(early) <= set(found)
+
+
+def test_last_alerts_come_right_after_the_last_posts(spark, small_dir, tmp_path):
+    landing, release = _landing(spark, small_dir, tmp_path)
+    release()
+    work, rule = str(tmp_path / "work"), AlertRule(1800, 3, 2, 1.5)
+    assert jobs.term_alerts(spark, landing, work, read_tracked_terms(spark, small_dir), rule=rule, finish=True).count() > 0
+    assert len(glob.glob(f"{work}/term_alerts/_checkpoint/commits/[0-9]*")) == 2
